@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parvis.functions.text import ident
+
 # Mean Earth radius in metres used for every distance.
 EARTH_RADIUS_M = 6_371_000.0
 
@@ -17,31 +19,34 @@ CITY_BOX = (43.92, 43.96, 4.79, 4.83)
 WALK_RADIUS_M = 500.0
 
 
-def in_box(lat: Column | str, lon: Column | str, box=CITY_BOX) -> Column:
-    """True when both coordinates lie in the box, bounds included; NULL or NaN fails."""
-    lat = F.col(lat) if isinstance(lat, str) else lat
-    lon = F.col(lon) if isinstance(lon, str) else lon
+def in_box_sql(lat: str, lon: str, box=CITY_BOX) -> str:
     lat_min, lat_max, lon_min, lon_max = box
-    inside = (
-        lat.isNotNull() & lon.isNotNull()
-        & ~F.isnan(lat) & ~F.isnan(lon)
-        & (lat >= lat_min) & (lat <= lat_max)
-        & (lon >= lon_min) & (lon <= lon_max)
+    return (
+        f"coalesce({lat} IS NOT NULL AND {lon} IS NOT NULL AND NOT isnan({lat}) AND NOT isnan({lon}) "
+        f"AND {lat} >= {lat_min!r} AND {lat} <= {lat_max!r} AND {lon} >= {lon_min!r} AND {lon} <= {lon_max!r}, false)"
     )
-    return F.coalesce(inside, F.lit(False))
 
 
-def haversine_m(lat1, lon1, lat2, lon2) -> Column:
-    """Great-circle distance in metres: 2R·atan2(√a, √(1−a)).
+def in_box(lat: str, lon: str, box=CITY_BOX) -> Column:
+    """True when both coordinates lie in the box, bounds included; NULL or NaN fails."""
+    return F.expr(in_box_sql(ident(lat), ident(lon), box))
+
+
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """SQL text of the great-circle distance in metres: 2R·atan2(√a, √(1−a)).
 
     ``a`` is clamped into [0, 1] so rounding can never produce NaN; a NULL
     coordinate gives NULL.
     """
-    cols = [F.col(c) if isinstance(c, str) else c for c in (lat1, lon1, lat2, lon2)]
-    p1, l1, p2, l2 = (F.radians(c) for c in cols)
-    a = F.pow(F.sin((p2 - p1) / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin((l2 - l1) / 2), 2)
-    a = F.when(a < 0, F.lit(0.0)).when(a > 1, F.lit(1.0)).otherwise(a)
-    return 2 * EARTH_RADIUS_M * F.atan2(F.sqrt(a), F.sqrt(1 - a))
+    a = (f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+         f"* pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))")
+    clamped = f"least(greatest({a}, 0D), 1D)"
+    return f"(2D * {EARTH_RADIUS_M!r}D * atan2(sqrt({clamped}), sqrt(1D - {clamped})))"
+
+
+def haversine_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    """Great-circle distance in metres between two points given by column names."""
+    return F.expr(haversine_sql(*(ident(c) for c in (lat1, lon1, lat2, lon2))))
 
 
 def chord_for_radius(radius_m: float) -> float:
@@ -50,13 +55,9 @@ def chord_for_radius(radius_m: float) -> float:
     return 2.0 * math.sin(angle / 2.0)
 
 
-def unit_vector(lat: Column | str, lon: Column | str) -> list[Column]:
-    """(x, y, z) of a point on the unit sphere."""
-    lat = F.radians(F.col(lat) if isinstance(lat, str) else lat)
-    lon = F.radians(F.col(lon) if isinstance(lon, str) else lon)
-    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
-
-
-def cube_cell(lat: Column | str, lon: Column | str, cell_size: float) -> list[Column]:
-    """Integer cube coordinates of a point on the unit sphere for cubes of ``cell_size``."""
-    return [F.floor(c / F.lit(cell_size)).cast("long") for c in unit_vector(lat, lon)]
+def cube_cell_sql(lat: str, lon: str, cell_size: float) -> list[str]:
+    """SQL of the integer cube coordinates of a point on the unit sphere."""
+    x = f"cos(radians({lat})) * cos(radians({lon}))"
+    y = f"cos(radians({lat})) * sin(radians({lon}))"
+    z = f"sin(radians({lat}))"
+    return [f"CAST(floor(({c}) / {cell_size!r}D) AS BIGINT)" for c in (x, y, z)]

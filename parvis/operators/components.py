@@ -5,7 +5,8 @@ a node and its neighbours, then (2) jumps each label to its own label's label,
 which halves path lengths, so long chains settle in logarithmically many
 rounds. Each round is a pair of equi-joins and one grouped ``min`` combined on
 the map side; labels are cut from their lineage in the shared checkpoint folder
-every round, so a lost executor never replays the whole iteration.
+every round, so a lost executor never replays the whole iteration. Each round
+is one job; whether any label moved is read from the materialised round.
 
 A component holding a large share of all nodes makes its label a hot join key;
 adaptive execution splits that partition. No round ever gathers a component into
@@ -45,11 +46,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = spread.join(parent, "label", "left").select(
             "node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        judged = jumped.join(labels.withColumnRenamed("label", "_old"), "node").select(
+            "node", "label", (F.col("label") != F.col("_old")).alias("_moved"))
+        judged = cut_lineage(judged)
+        moved = judged.where("_moved").limit(1).count()
+        labels = judged.select("node", "label")
+        if moved == 0:
             break
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")

@@ -19,7 +19,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parvis.functions.geo import EARTH_RADIUS_M, WALK_RADIUS_M, chord_for_radius, cube_cell, haversine_m
+from parvis.functions.geo import EARTH_RADIUS_M, WALK_RADIUS_M, chord_for_radius, cube_cell_sql, haversine_sql
+from parvis.functions.text import ident
+from parvis.session import cut_lineage
 
 # Relative slack on the cube side so rounding never separates a pair at the radius.
 CELL_SLACK = 1e-9
@@ -37,14 +39,9 @@ def cell_size(radius_m: float) -> float:
     return chord_for_radius(radius_m) * (1 + CELL_SLACK) + 1e-12
 
 
-def with_cell(df: DataFrame, lat: str, lon: str, size: float, prefix: str) -> DataFrame:
-    cx, cy, cz = cube_cell(lat, lon, size)
-    return df.withColumns({f"{prefix}cx": cx, f"{prefix}cy": cy, f"{prefix}cz": cz})
-
-
-def _neighbour_array():
-    return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-                     for dx, dy, dz in NEIGHBOUR_OFFSETS])
+# SQL of the 27 neighbouring cube offsets, exploded on the replicated side.
+NEIGHBOURS_SQL = "array(" + ", ".join(
+    f"named_struct('dx', {dx}L, 'dy', {dy}L, 'dz', {dz}L)" for dx, dy, dz in NEIGHBOUR_OFFSETS) + ")"
 
 
 def radius_pairs(
@@ -61,37 +58,35 @@ def radius_pairs(
     Rows with a NULL or NaN coordinate match nothing.
     """
     size = cell_size(radius_m)
-    lid, llat, llon = left_cols
-    rid, rlat, rlon = right_cols
+    lid, llat, llon = (ident(c) for c in left_cols)
+    rid, rlat, rlon = (ident(c) for c in right_cols)
     salts = max(1, int(salt_buckets))
 
-    def located(df, lat, lon):
-        return df.where(F.col(lat).isNotNull() & F.col(lon).isNotNull() & ~F.isnan(lat) & ~F.isnan(lon))
-
-    lpts = with_cell(
-        located(left, llat, llon).select(F.col(lid).alias("left_id"), F.col(llat).alias("_llat"),
-                                         F.col(llon).alias("_llon")),
-        "_llat", "_llon", size, "_l",
-    ).withColumn("_salt", F.pmod(F.xxhash64("left_id"), F.lit(salts)).cast("int"))
+    def located(lat, lon):
+        return f"{lat} IS NOT NULL AND {lon} IS NOT NULL AND NOT isnan({lat}) AND NOT isnan({lon})"
 
-    rpts = with_cell(
-        located(right, rlat, rlon).select(F.col(rid).alias("right_id"), F.col(rlat).alias("_rlat"),
-                                          F.col(rlon).alias("_rlon")),
-        "_rlat", "_rlon", size, "_r",
+    lx, ly, lz = cube_cell_sql(llat, llon, size)
+    lpts = left.where(located(llat, llon)).selectExpr(
+        f"{lid} AS left_id", f"{llat} AS _llat", f"{llon} AS _llon",
+        f"{lx} AS _lcx", f"{ly} AS _lcy", f"{lz} AS _lcz",
+        f"CAST(pmod(xxhash64({lid}), {salts}) AS INT) AS _salt",
+    )
+    rx, ry, rz = cube_cell_sql(rlat, rlon, size)
+    rpts = right.where(located(rlat, rlon)).selectExpr(
+        f"{rid} AS right_id", f"{rlat} AS _rlat", f"{rlon} AS _rlon",
+        f"{rx} AS _rcx", f"{ry} AS _rcy", f"{rz} AS _rcz",
     )
     replicated = (
-        rpts.select("*", F.explode(_neighbour_array()).alias("_o"))
-        .select(
+        rpts.selectExpr("*", f"explode({NEIGHBOURS_SQL}) AS _o")
+        .selectExpr(
             "right_id", "_rlat", "_rlon",
-            (F.col("_rcx") + F.col("_o.dx")).alias("_lcx"),
-            (F.col("_rcy") + F.col("_o.dy")).alias("_lcy"),
-            (F.col("_rcz") + F.col("_o.dz")).alias("_lcz"),
-            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
+            "_rcx + _o.dx AS _lcx", "_rcy + _o.dy AS _lcy", "_rcz + _o.dz AS _lcz",
+            f"explode(sequence(0, {salts - 1})) AS _salt",
         )
     )
     joined = lpts.join(replicated, ["_lcx", "_lcy", "_lcz", "_salt"])
-    dist = haversine_m("_llat", "_llon", "_rlat", "_rlon")
-    return joined.select("left_id", "right_id", dist.alias("distance_m")).where(F.col("distance_m") <= radius_m)
+    dist = haversine_sql("_llat", "_llon", "_rlat", "_rlon")
+    return joined.selectExpr("left_id", "right_id", f"{dist} AS distance_m").where(f"distance_m <= {radius_m!r}D")
 
 
 def poi_union(parkings: DataFrame, bikes: DataFrame, buses: DataFrame) -> DataFrame:
@@ -155,8 +150,11 @@ def nearest_points(
     retried at ``growth`` times the radius until the radius spans the sphere.
     Distances within ``tie_m`` are ties, won by the least poi_id.
     """
-    located_venues = venues.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("id", "lat", "lon")
-    kinds_present = pois.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("poi_kind").distinct()
+    located_venues = cut_lineage(
+        venues.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("id", "lat", "lon"))
+    points = cut_lineage(pois.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+                         .select("poi_kind", "poi_id", "lat", "lon"))
+    kinds_present = points.select("poi_kind").distinct()
     # Each venue is paired with the (at most three) kinds that have a located point.
     wanted = (
         located_venues.select(F.col("id").alias("venue_id"),
@@ -167,18 +165,21 @@ def nearest_points(
     radius = start_radius_m
     found = None
     max_radius = math.pi * EARTH_RADIUS_M * 1.01
-    pending = wanted
-    while True:
+    pending = cut_lineage(wanted)
+    # Every round's inputs are cut from their lineage, so a round's plan never
+    # nests the plans of the rounds before it.
+    while not pending.isEmpty():
         todo_venues = located_venues.join(pending.select(F.col("venue_id").alias("id")).distinct(), "id", "left_semi")
-        pairs = venue_poi_pairs(todo_venues, pois, radius).join(pending, ["venue_id", "poi_kind"], "left_semi")
-        best = _nearest_of(pairs, tie_m)
+        pairs = venue_poi_pairs(todo_venues, points, radius).join(pending, ["venue_id", "poi_kind"], "left_semi")
+        best = cut_lineage(_nearest_of(pairs, tie_m))
         found = best if found is None else found.unionByName(best)
         if radius >= max_radius:
             break
-        pending = pending.join(best.select("venue_id", "poi_kind"), ["venue_id", "poi_kind"], "left_anti")
-        if pending.isEmpty():
-            break
+        pending = cut_lineage(pending.join(best.select("venue_id", "poi_kind"), ["venue_id", "poi_kind"], "left_anti"))
         radius = min(radius * growth, max_radius)
+    if found is None:
+        found = wanted.select("venue_id", "poi_kind", F.lit(None).cast("string").alias("poi_id"),
+                              F.lit(None).cast("double").alias("distance_m")).limit(0)
     return found
 
 

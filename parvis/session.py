@@ -35,15 +35,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/parvis-{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the checkpoint folder and return the cut copy.
+def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
+    """Materialise ``df`` reliably in the shared checkpoint folder and return the cut copy.
 
-    A reliable checkpoint survives the loss of the executors that computed it.
+    A reliable checkpoint survives the loss of the executors that computed it,
+    and later plans start from it instead of replaying the whole lineage.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def write_scratch(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and return a scan of it."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def configure(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
     """Settings every job assumes: adaptive execution with skew splitting, UTC."""
     conf = spark.conf

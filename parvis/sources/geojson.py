@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parvis.functions.text import DECIMAL_TEXT
+from parvis.functions.text import DECIMAL_TEXT, sql_string
 
 PARKING_BRONZE_COLUMNS = [
     "source_file", "id", "name", "address", "lat", "lon", "capacity", "pmr_spots",
@@ -32,89 +32,86 @@ TRUE_TEXTS = ["true", "1", "oui", "yes"]
 FALSE_TEXTS = ["", "0", "false", "non", "no"]
 
 
-def _prop(props: Column, key: str) -> Column:
-    return F.try_variant_get(props, f'$["{key}"]', "variant")
+NUMBER_KINDS = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
 
-def _kind(v: Column) -> Column:
-    """Upper-case type name of a variant value; NULL when the key is absent."""
-    return F.when(v.isNotNull(), F.upper(F.schema_of_variant(v)))
+def _kind_sql(v: str) -> str:
+    return f"upper(schema_of_variant({v}))"
 
 
-def _is_present(v: Column) -> Column:
-    """Python truthiness of a JSON value: not absent, null, '', 0 or false."""
-    kind = _kind(v)
-    text = F.try_variant_get(v, "$", "string")
-    number = F.try_variant_get(v, "$", "double")
-    flag = F.try_variant_get(v, "$", "boolean")
+def present_sql(v: str) -> str:
+    """SQL of Python truthiness of a JSON value: not null, '', 0 or false."""
+    k = _kind_sql(v)
     return (
-        F.when(v.isNull() | (kind == "VOID"), F.lit(False))
-        .when(kind == "STRING", text != "")
-        .when(kind == "BOOLEAN", flag)
-        .when(kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"), number != 0)
-        .otherwise(F.lit(True))
+        f"coalesce(CASE WHEN {k} = 'VOID' THEN false "
+        f"WHEN {k} = 'STRING' THEN try_variant_get({v}, '$', 'string') != '' "
+        f"WHEN {k} = 'BOOLEAN' THEN try_variant_get({v}, '$', 'boolean') "
+        f"WHEN {k} RLIKE '{NUMBER_KINDS}' THEN try_variant_get({v}, '$', 'double') != 0 "
+        f"ELSE true END, false)"
     )
 
 
-def first_present(props: Column, keys: list[str]) -> Column:
-    """``a ‖ b ‖ …``: the first value that is present and not null, '', 0 or false."""
-    values = [_prop(props, k) for k in keys]
-    expr = F.lit(None).cast("variant")
-    for v in reversed(values):
-        expr = F.when(_is_present(v), v).otherwise(expr)
-    return expr
+def first_present_sql(props: str, keys: list[str]) -> str:
+    """``a ‖ b ‖ …``: the first value of a ``map<string, variant>`` that is present and
+    not null, '', 0 or false. Absent keys drop out of the candidate array."""
+    candidates = "array(" + ", ".join(f"try_element_at({props}, '{k}')" for k in keys) + ")"
+    return f"get(filter({candidates}, v -> v IS NOT NULL AND {present_sql('v')}), 0)"
 
 
-def variant_text(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "string")
+def text_sql(v: str) -> str:
+    return f"try_variant_get({v}, '$', 'string')"
 
 
-def variant_number(v: Column) -> Column:
+def number_sql(v: str) -> str:
     """A JSON number as double; text parsed as dot-decimal; booleans as 1/0; else NULL."""
-    kind = _kind(v)
-    text = F.trim(F.try_variant_get(v, "$", "string"))
+    k = _kind_sql(v)
+    t = f"trim(try_variant_get({v}, '$', 'string'))"
     return (
-        F.when(kind == "STRING", F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")))
-        .when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("double"))
-        .otherwise(F.try_variant_get(v, "$", "double"))
+        f"CASE WHEN {k} = 'STRING' THEN (CASE WHEN {t} RLIKE {sql_string(DECIMAL_TEXT)} "
+        f"THEN try_cast({t} AS DOUBLE) END) "
+        f"WHEN {k} = 'BOOLEAN' THEN CAST(try_variant_get({v}, '$', 'boolean') AS DOUBLE) "
+        f"ELSE try_variant_get({v}, '$', 'double') END"
     )
 
 
-def variant_truth(v: Column) -> Column:
+def truth_sql(v: str) -> str:
     """Truth of a flag value: booleans, non-zero numbers and recognised texts."""
-    kind = _kind(v)
-    low = F.lower(F.try_variant_get(v, "$", "string"))
-    return F.coalesce(
-        F.when(v.isNull() | (kind == "VOID"), F.lit(False))
-        .when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-        .when(kind == "STRING",
-              F.when(low.isin(*TRUE_TEXTS), F.lit(True))
-              .when(low.isin(*FALSE_TEXTS), F.lit(False))
-              .otherwise(F.lit(True)))
-        .otherwise(F.try_variant_get(v, "$", "double") != 0),
-        F.lit(False),
+    k = _kind_sql(v)
+    low = f"lower(try_variant_get({v}, '$', 'string'))"
+    trues = ", ".join(f"'{x}'" for x in TRUE_TEXTS)
+    falses = ", ".join(f"'{x}'" for x in FALSE_TEXTS)
+    return (
+        f"coalesce(CASE WHEN {v} IS NULL OR {k} = 'VOID' THEN false "
+        f"WHEN {k} = 'BOOLEAN' THEN try_variant_get({v}, '$', 'boolean') "
+        f"WHEN {k} = 'STRING' THEN (CASE WHEN {low} IN ({trues}) THEN true "
+        f"WHEN {low} IN ({falses}) THEN false ELSE true END) "
+        f"ELSE try_variant_get({v}, '$', 'double') != 0 END, false)"
     )
 
 
 def normalize_parkings(features: DataFrame) -> DataFrame:
     """One Bronze parking per feature, with a positional id per document."""
-    props = F.try_parse_json(F.col("properties"))
-    coords = F.col("geometry.coordinates")
-    with_props = features.withColumn("_p", props)
-    p = F.col("_p")
-    return with_props.select(
+    parsed = features.selectExpr(
+        "source_file", "position", "geometry.coordinates AS _xy",
+        "try_variant_get(try_parse_json(properties), '$', 'map<string,variant>') AS _p",
+    )
+    pick = {name: first_present_sql("_p", keys) for name, keys in [
+        ("name", NAME_KEYS), ("address", ADDRESS_KEYS), ("capacity", CAPACITY_KEYS), ("pmr", PMR_KEYS),
+        ("rate", RATE_KEYS), ("open", OPEN_24H_KEYS), ("operator", OPERATOR_KEYS), ("charging", CHARGING_KEYS),
+    ]}
+    return parsed.selectExpr(
         "source_file",
-        F.format_string("parking_%02d", F.col("position") + 1).alias("id"),
-        F.coalesce(variant_text(first_present(p, NAME_KEYS)), F.lit("")).alias("name"),
-        F.coalesce(variant_text(first_present(p, ADDRESS_KEYS)), F.lit("")).alias("address"),
-        F.get(coords, 1).alias("lat"),
-        F.get(coords, 0).alias("lon"),
-        F.coalesce(variant_number(first_present(p, CAPACITY_KEYS)).try_cast("int"), F.lit(0)).alias("capacity"),
-        F.coalesce(variant_number(first_present(p, PMR_KEYS)).try_cast("int"), F.lit(0)).alias("pmr_spots"),
-        F.coalesce(variant_number(first_present(p, RATE_KEYS)), F.lit(0.0)).alias("hourly_rate_eur"),
-        variant_truth(first_present(p, OPEN_24H_KEYS)).alias("open_24h"),
-        F.coalesce(variant_text(first_present(p, OPERATOR_KEYS)), F.lit("")).alias("operator"),
-        variant_truth(first_present(p, CHARGING_KEYS)).alias("electric_charging"),
+        "format_string('parking_%02d', position + 1) AS id",
+        f"coalesce({text_sql(pick['name'])}, '') AS name",
+        f"coalesce({text_sql(pick['address'])}, '') AS address",
+        "get(_xy, 1) AS lat",
+        "get(_xy, 0) AS lon",
+        f"coalesce(try_cast({number_sql(pick['capacity'])} AS INT), 0) AS capacity",
+        f"coalesce(try_cast({number_sql(pick['pmr'])} AS INT), 0) AS pmr_spots",
+        f"coalesce({number_sql(pick['rate'])}, 0D) AS hourly_rate_eur",
+        f"{truth_sql(pick['open'])} AS open_24h",
+        f"coalesce({text_sql(pick['operator'])}, '') AS operator",
+        f"{truth_sql(pick['charging'])} AS electric_charging",
     )
 
 
@@ -133,7 +130,7 @@ def property_key_profile(features: DataFrame) -> DataFrame:
             F.count("*").alias("features"),
             F.count_if(kind == "VOID").alias("null_values"),
             F.count_if(is_string & (text == "")).alias("empty_values"),
-            F.count_if(kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)")).alias("numbers"),
+            F.count_if(kind.rlike(NUMBER_KINDS)).alias("numbers"),
             F.count_if(is_string & (text != "")).alias("strings"),
             F.count_if(kind == "BOOLEAN").alias("booleans"),
         )

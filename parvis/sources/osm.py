@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from parvis.functions.geo import CITY_BOX, in_box
-from parvis.functions.text import DECIMAL_TEXT, map_value, nonempty, strip_unicode
+from parvis.functions.geo import CITY_BOX, in_box_sql
+from parvis.functions.text import DECIMAL_TEXT, sql_string, strip_sql
 
 # Tag values that make an element a venue candidate.
 THEATRE_AMENITIES = ["theatre", "arts_centre"]
@@ -27,70 +26,73 @@ VENUE_BRONZE_COLUMNS = [
 
 def element_point(df: DataFrame) -> DataFrame:
     """Add ``point_lat`` and ``point_lon``: a node's own position, a way's or relation's centre."""
-    is_node = F.col("element_type") == "node"
-    return df.withColumns({
-        "point_lat": F.when(is_node, F.col("lat")).otherwise(F.col("center.lat")),
-        "point_lon": F.when(is_node, F.col("lon")).otherwise(F.col("center.lon")),
-    })
+    return df.selectExpr(
+        "*",
+        "CASE WHEN element_type = 'node' THEN lat ELSE center.lat END AS point_lat",
+        "CASE WHEN element_type = 'node' THEN lon ELSE center.lon END AS point_lon",
+    )
+
+
+def _tag(key: str) -> str:
+    return f"try_element_at(tags, '{key}')"
 
 
-def venue_candidate(box=CITY_BOX) -> Column:
+def _in_list(values: list[str]) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+def venue_candidate_sql(box=CITY_BOX) -> str:
     """Theatres and arts centres (nodes, ways), cinemas (nodes), civic buildings (ways), in the box."""
-    kind = F.col("element_type")
-    amenity = map_value("tags", "amenity")
-    building = map_value("tags", "building")
     wanted = (
-        (kind.isin("node", "way") & amenity.isin(*THEATRE_AMENITIES))
-        | ((kind == "node") & (amenity == NODE_ONLY_AMENITY))
-        | ((kind == "way") & (building == CIVIC_BUILDING))
+        f"coalesce((element_type IN ('node', 'way') AND {_tag('amenity')} IN ({_in_list(THEATRE_AMENITIES)})) "
+        f"OR (element_type = 'node' AND {_tag('amenity')} = '{NODE_ONLY_AMENITY}') "
+        f"OR (element_type = 'way' AND {_tag('building')} = '{CIVIC_BUILDING}'), false)"
     )
-    return F.coalesce(wanted, F.lit(False)) & in_box("point_lat", "point_lon", box)
+    return f"{wanted} AND {in_box_sql('point_lat', 'point_lon', box)}"
+
 
+def filter_venue_elements(elements: DataFrame, box=CITY_BOX, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Venue candidates of an extract: element_id, element_type, lat, lon of its point, tags.
 
-def filter_venue_elements(elements: DataFrame, box=CITY_BOX) -> DataFrame:
-    """Venue candidates of an extract: element_id, element_type, lat, lon of its point, tags."""
+    ``keep`` names extra input columns carried through (such as snapshot_date).
+    """
     return (
         element_point(elements)
-        .where(venue_candidate(box))
-        .select("element_id", "element_type",
-                F.col("point_lat").alias("lat"), F.col("point_lon").alias("lon"), "tags")
+        .where(venue_candidate_sql(box))
+        .selectExpr(*keep, "element_id", "element_type", "point_lat AS lat", "point_lon AS lon", "tags")
     )
 
 
-def _capacity_tag(tags: Column) -> Column:
-    text = F.trim(F.try_element_at(tags, F.lit("capacity")))
-    value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double").try_cast("int"))
-    return F.coalesce(value, F.lit(0))
+def _first_nonempty(*keys: str) -> str:
+    return "coalesce(" + ", ".join(f"nullif({_tag(k)}, '')" for k in keys) + ")"
 
 
-def normalize_venues(candidates: DataFrame) -> DataFrame:
+def normalize_venues(candidates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bronze venue records from venue candidates; unnamed elements are skipped."""
-    tags = F.col("tags")
-    name = strip_unicode(map_value(tags, "name"))
+    capacity = f"trim({_tag('capacity')})"
     return (
-        candidates.withColumn("_name", name)
-        .where(F.col("_name").isNotNull() & (F.length("_name") > 0))
-        .select(
-            F.concat(F.lit("osm_"), F.col("element_id").cast("string")).alias("id"),
-            F.col("_name").alias("name"),
-            F.coalesce(map_value(tags, "addr:street"), F.lit("")).alias("address"),
-            F.coalesce(map_value(tags, "addr:city"), F.lit(DEFAULT_CITY)).alias("city"),
-            F.coalesce(map_value(tags, "addr:postcode"), F.lit(DEFAULT_POSTAL_CODE)).alias("postal_code"),
-            F.col("lat").cast("double").alias("lat"),
-            F.col("lon").cast("double").alias("lon"),
-            F.coalesce(map_value(tags, "amenity"), F.lit(DEFAULT_VENUE_TYPE)).alias("type"),
-            _capacity_tag(tags).alias("capacity"),
-            F.coalesce(map_value(tags, "wheelchair").isin(*ACCESSIBLE_WHEELCHAIR_VALUES), F.lit(False))
-            .alias("pmr_accessible"),
-            F.lit(0).alias("pmr_spots"),
-            F.coalesce(nonempty(map_value(tags, "phone")), nonempty(map_value(tags, "contact:phone")))
-            .alias("phone"),
-            F.coalesce(nonempty(map_value(tags, "website")), nonempty(map_value(tags, "contact:website")))
-            .alias("website"),
+        candidates.selectExpr("*", f"{strip_sql(_tag('name'))} AS _name")
+        .where("_name IS NOT NULL AND length(_name) > 0")
+        .selectExpr(
+            *keep,
+            "concat('osm_', CAST(element_id AS STRING)) AS id",
+            "_name AS name",
+            f"coalesce({_tag('addr:street')}, '') AS address",
+            f"coalesce({_tag('addr:city')}, '{DEFAULT_CITY}') AS city",
+            f"coalesce({_tag('addr:postcode')}, '{DEFAULT_POSTAL_CODE}') AS postal_code",
+            "CAST(lat AS DOUBLE) AS lat",
+            "CAST(lon AS DOUBLE) AS lon",
+            f"coalesce({_tag('amenity')}, '{DEFAULT_VENUE_TYPE}') AS type",
+            f"coalesce(CASE WHEN {capacity} RLIKE {sql_string(DECIMAL_TEXT)} "
+            f"THEN try_cast(try_cast({capacity} AS DOUBLE) AS INT) END, 0) AS capacity",
+            f"coalesce({_tag('wheelchair')} IN ({_in_list(ACCESSIBLE_WHEELCHAIR_VALUES)}), false) AS pmr_accessible",
+            "0 AS pmr_spots",
+            f"{_first_nonempty('phone', 'contact:phone')} AS phone",
+            f"{_first_nonempty('website', 'contact:website')} AS website",
         )
     )
 
 
-def ingest_venues(elements: DataFrame, box=CITY_BOX) -> DataFrame:
-    """Candidate filter followed by normalisation, for one extract's elements."""
-    return normalize_venues(filter_venue_elements(elements, box))
+def ingest_venues(elements: DataFrame, box=CITY_BOX, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Candidate filter followed by normalisation; ``keep`` columns (e.g. snapshot_date) ride along."""
+    return normalize_venues(filter_venue_elements(elements, box, keep), keep)

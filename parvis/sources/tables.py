@@ -17,9 +17,23 @@ GTFS_ARCHIVES = "gtfs_archives"
 CATALOG = "catalog_datasets"
 
 
+# Landed raw tables are immutable once written, so a session reuses the scan
+# (and its file index) of each path instead of listing it again per query.
+_SCANS: dict[tuple[int, str], DataFrame] = {}
+_LATEST: dict[tuple[int, str, str], object] = {}
+
+
+def _session_key(spark: SparkSession) -> int:
+    return id(spark._jsparkSession)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one raw table; Catalyst prunes its columns and pushes filters to the scan."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    key = (_session_key(spark), path)
+    if key not in _SCANS:
+        _SCANS[key] = spark.read.parquet(path)
+    return _SCANS[key]
 
 
 def read_layer(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -38,12 +52,23 @@ def latest_value(df: DataFrame, column: str, source: str):
     Reading one column's maximum is a small job on column statistics; the value
     then filters the scan as a literal, so Parquet skips other row groups.
     """
+    inputs = tuple(sorted(df.inputFiles()))
+    key = (_session_key(df.sparkSession), repr(inputs) + repr(df.schema), column)
+    cacheable = bool(inputs) and df.isStreaming is False and _is_plain_scan(df)
+    if cacheable and key in _LATEST:
+        return _LATEST[key]
     latest = df.agg(F.max(column)).first()[0]
+    if cacheable and latest is not None:
+        _LATEST[key] = latest
     if latest is None:
         raise MissingInputError(source, f"no {column} present")
     return latest
 
 
+def _is_plain_scan(df: DataFrame) -> bool:
+    return any(df is scan for scan in _SCANS.values())
+
+
 def latest_slice(df: DataFrame, column: str, source: str) -> DataFrame:
     """Rows holding the greatest value of ``column``, every other column as given."""
     return df.where(F.col(column) == F.lit(latest_value(df, column, source)))
