@@ -40,7 +40,7 @@ def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     """
     a = (f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
          f"* pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))")
-    clamped = f"least(greatest({a}, 0D), 1D)"
+    clamped = f"(CASE WHEN {a} < 0D THEN 0D WHEN {a} > 1D THEN 1D ELSE {a} END)"
     return f"(2D * {EARTH_RADIUS_M!r}D * atan2(sqrt({clamped}), sqrt(1D - {clamped})))"
 
 

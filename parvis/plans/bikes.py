@@ -16,7 +16,7 @@ def bike_station_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: readings open, closed, empty, full, stale or inconsistent; first and last poll."""
     readings = layers.bike_readings(spark, data_dir).where(F.col("number").isNotNull()).distinct()
     c = F.col
-    age = F.unix_timestamp(F.col("fetched_at").cast("timestamp")) - F.unix_timestamp(F.col("last_update").cast("timestamp"))
+    age_us = F.unix_micros(F.col("fetched_at").cast("timestamp")) - F.unix_micros(F.col("last_update").cast("timestamp"))
     inconsistent = (c("bike_stands").isNotNull() & c("available_bikes").isNotNull()
                     & c("available_bike_stands").isNotNull()
                     & ((c("available_bikes") + c("available_bike_stands")) != c("bike_stands")))
@@ -26,13 +26,34 @@ def bike_station_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(c("status") == "CLOSED").alias("closed_readings"),
         F.count_if(c("available_bikes") == 0).alias("empty_readings"),
         F.count_if(c("available_bike_stands") == 0).alias("full_readings"),
-        F.count_if(c("last_update").isNull() | (age > STALE_AFTER_SECONDS)).alias("stale_readings"),
+        F.count_if(c("last_update").isNull() | (age_us > STALE_AFTER_SECONDS * 1_000_000)).alias("stale_readings"),
         F.count_if(inconsistent).alias("inconsistent_readings"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
 
 
+# The same report stated in SQL over the raw readings, as an independent check.
+BIKE_STATION_UPTIME_SQL = """
+WITH r AS (SELECT DISTINCT * FROM bike_station_readings WHERE number IS NOT NULL)
+SELECT number,
+       count(*) AS readings,
+       count(*) FILTER (WHERE status = 'OPEN') AS open_readings,
+       count(*) FILTER (WHERE status = 'CLOSED') AS closed_readings,
+       count(*) FILTER (WHERE available_bikes = 0) AS empty_readings,
+       count(*) FILTER (WHERE available_bike_stands = 0) AS full_readings,
+       count(*) FILTER (WHERE last_update IS NULL
+                        OR epoch_us(fetched_at) - epoch_us(last_update) > 3600000000) AS stale_readings,
+       count(*) FILTER (WHERE bike_stands IS NOT NULL AND available_bikes IS NOT NULL
+                        AND available_bike_stands IS NOT NULL
+                        AND available_bikes + available_bike_stands <> bike_stands) AS inconsistent_readings,
+       min(fetched_at) AS first_fetched_at,
+       max(fetched_at) AS last_fetched_at
+FROM r
+GROUP BY number
+"""
+
+
 def station_rebalancing_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes returned to and taken from each station per hour, from successive readings."""
     readings = layers.bike_readings(spark, data_dir).where(

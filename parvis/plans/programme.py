@@ -170,6 +170,18 @@ def seat_trend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The profile stated in SQL over the raw records, as an independent check.
+CATEGORY_VALUE_PROFILE_SQL = """
+SELECT category AS raw_category,
+       CASE WHEN trim(category, ' ') IN ('Théâtre', 'Danse', 'Musique', 'Cirque & Arts de la rue', 'Performance')
+            THEN trim(category, ' ') END AS canonical,
+       count(*) AS rows,
+       count(DISTINCT id) AS shows
+FROM show_records
+GROUP BY category
+"""
+
+
 def category_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw category spelling with its rows, distinct shows and canonical category."""
     records = layers.show_records(spark, data_dir)
@@ -188,6 +200,34 @@ JUDGED_DATE_COLUMNS = ["date_start", "date_end"]
 JUDGED_NUMBER_COLUMNS = ["duration_minutes", "remaining_seats", "price_min", "price_max"]
 
 
+# The profile stated in SQL over the raw records, as an independent check.
+CAST_FAILURE_PROFILE_SQL = """
+WITH v AS (
+  SELECT snapshot_date, 'date_start' AS column_name, date_start AS value, true AS is_date FROM show_records
+  UNION ALL SELECT snapshot_date, 'date_end', date_end, true FROM show_records
+  UNION ALL SELECT snapshot_date, 'duration_minutes', duration_minutes, false FROM show_records
+  UNION ALL SELECT snapshot_date, 'remaining_seats', remaining_seats, false FROM show_records
+  UNION ALL SELECT snapshot_date, 'price_min', price_min, false FROM show_records
+  UNION ALL SELECT snapshot_date, 'price_max', price_max, false FROM show_records
+), j AS (
+  SELECT *,
+         CASE WHEN is_date THEN coalesce(regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                         AND try_strptime(value, '%Y-%m-%d') IS NOT NULL, false)
+              ELSE coalesce(regexp_full_match(trim(value, ' '), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'), false)
+         END AS ok
+  FROM v
+)
+SELECT snapshot_date, column_name,
+       count(*) AS rows,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE value IS NOT NULL AND trim(value, ' ') = '') AS empty_values,
+       count(*) FILTER (WHERE value IS NOT NULL AND trim(value, ' ') <> '' AND NOT ok) AS unparsable,
+       count(*) FILTER (WHERE value IS NOT NULL AND trim(value, ' ') <> '' AND ok) AS parsed
+FROM j
+GROUP BY snapshot_date, column_name
+"""
+
+
 def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot and parsed column: null, empty, unparsable and parsed values."""
     records = layers.show_records(spark, data_dir)
@@ -211,6 +251,19 @@ def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The report stated in SQL over the raw records, as an independent check.
+LATE_ROWS_REPORT_SQL = """
+SELECT snapshot_date,
+       count(*) AS rows,
+       count(*) FILTER (WHERE date_diff('day', snapshot_date, CAST(ingested_at AS DATE)) >= 1) AS late_rows,
+       CAST(max(date_diff('day', snapshot_date, CAST(ingested_at AS DATE))) AS INTEGER) AS max_delay_days,
+       max(ingested_at) AS last_ingested_at,
+       count(DISTINCT id) AS distinct_ids
+FROM show_records
+GROUP BY snapshot_date
+"""
+
+
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per daily snapshot: rows, late rows, greatest delay in days, last landing, distinct ids."""
     records = layers.show_records(spark, data_dir)
