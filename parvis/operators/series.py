@@ -54,3 +54,19 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     offsets = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     joined = b.join(offsets, [*keys, "_bucket"])
     return joined.select(*df.columns, (F.col("_off") + F.col("_in")).alias(name))
+
+
+def with_running_max(df: DataFrame, order: str, value: str, bucket: Column, name: str) -> DataFrame:
+    """Add the greatest ``value`` over all rows with a strictly smaller ``order`` (NULL for none).
+
+    ``order`` must be unique per row and ``bucket`` must not decrease along it.
+    """
+    b = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_inner", F.max(value).over(inner))
+    tops = b.groupBy("_bucket").agg(F.max(value).alias("_top"))
+    # One row per bucket: this ordering window holds as many rows as there are buckets.
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tops.select("_bucket", F.max("_top").over(earlier).alias("_carry"))
+    joined = b.join(carry, "_bucket")
+    return joined.select(*df.columns, F.greatest("_inner", "_carry").alias(name))
