@@ -279,7 +279,7 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_title(col: str) -> F.Column:
     """Title compared for duplicates: trimmed, lower-cased, white-space runs folded to one space."""
-    return F.lower(F.regexp_replace(F.trim(col), r"(?U)\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(col, r"(?U)\s+", " ")))
 
 
 def show_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +291,7 @@ def show_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cleaning.valid_shows(layers.latest_show_records(spark, data_dir)).select(
         "id", "external_id", "venue_id", "date_start", "title")
     ext = F.trim("external_id")
-    by_ref = rows.where(ext != "").select(F.concat(F.lit("r"), ext).alias("_k"), "id")
+    by_ref = rows.where(ext != "").select(F.concat(F.lit("r"), F.col("external_id")).alias("_k"), "id")
     by_show = rows.where(F.col("venue_id") != "").select(
         F.to_json(F.struct("venue_id", "date_start", normalized_title("title").alias("t"))).alias("_k"), "id")
     keyed = by_ref.unionByName(by_show)

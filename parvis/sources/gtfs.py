@@ -28,8 +28,8 @@ STOPS_MEMBER = "stops.txt"
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Raw stop rows: one per CSV data row; archives without stops.txt give one row
-# with has_stops false and no row_no.
+# Raw stop rows: one per CSV data row, coordinates stripped of surrounding white
+# space; archives without stops.txt give one row with has_stops false and no row_no.
 RAW_STOP_SCHEMA = (
     "archive_id bigint, file_name string, has_stops boolean, row_no int, stop_id string, "
     "stop_name string, stop_lat string, stop_lon string, wheelchair_boarding string"
@@ -55,8 +55,10 @@ def _explode_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 out.append((archive_id, file_name, False, None, None, None, None, None, None))
                 continue
             for i, row in enumerate(rows):
+                lat, lon = row.get("stop_lat"), row.get("stop_lon")
                 out.append((archive_id, file_name, True, i + 1, row.get("stop_id"), row.get("stop_name"),
-                            row.get("stop_lat"), row.get("stop_lon"), row.get("wheelchair_boarding")))
+                            lat.strip() if lat else lat, lon.strip() if lon else lon,
+                            row.get("wheelchair_boarding")))
         frame = pd.DataFrame(out, columns=cols)
         frame["row_no"] = frame["row_no"].astype("Int32")
         yield frame
@@ -69,9 +71,8 @@ def raw_stop_rows(archives: DataFrame) -> DataFrame:
 
 def _coordinate(text_col: str):
     """Dot-decimal coordinate; blank counts as 0; NULL marks an unparsable value."""
-    s = strip_unicode(F.col(text_col))
-    return F.when(F.col(text_col).isNull() | (s == ""), F.lit(0.0)).when(
-        s.rlike(DECIMAL_TEXT), s.try_cast("double"))
+    s = F.col(text_col)
+    return F.when(s.isNull() | (s == ""), F.lit(0.0)).when(s.rlike(DECIMAL_TEXT), s.try_cast("double"))
 
 
 def parsed_stop_rows(raw: DataFrame, box=CITY_BOX) -> DataFrame:
