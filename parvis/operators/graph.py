@@ -75,14 +75,18 @@ def graph_rows(nodes: dict[str, DataFrame], edges: DataFrame) -> DataFrame:
 
 
 def graph_counts(graph: DataFrame) -> DataFrame:
-    """Nodes per label and edges per type, zero rows included, plus an 'all' total per kind."""
+    """Nodes per label and edges per type, zero rows included, plus an 'all' total per kind.
+
+    Zero-weight rows for every known label and type join the graph rows, so one
+    rollup pass yields every name and both totals, empty ones included.
+    """
     names = [("node", label) for label in NODE_LABELS] + [("edge", t) for t in EDGE_TYPES]
-    spark = graph.sparkSession
-    every = spark.createDataFrame(names, "kind string, name string")
-    counted = graph.groupBy("kind", F.col("label").alias("name")).agg(F.count("*").alias("n"))
-    per_name = every.join(counted, ["kind", "name"], "left").select("kind", "name", F.coalesce("n", F.lit(0)).alias("n"))
-    totals = per_name.groupBy("kind").agg(F.sum("n").alias("n")).select("kind", F.lit("all").alias("name"), "n")
-    return per_name.unionByName(totals).select("kind", "name", F.col("n").cast("bigint"))
+    every = graph.sparkSession.createDataFrame(names, "kind string, name string").withColumn("w", F.lit(0))
+    weighted = graph.select("kind", F.col("label").alias("name"), F.lit(1).alias("w")).unionByName(every)
+    rolled = weighted.rollup("kind", "name").agg(F.sum("w").alias("n"), F.grouping_id().alias("_g"))
+    return rolled.where(F.col("_g") < 3).select(
+        "kind", F.when(F.col("_g") == 1, F.lit("all")).otherwise(F.col("name")).alias("name"),
+        F.col("n").cast("bigint"))
 
 
 def property_text(c: Column, dtype: str) -> Column:

@@ -95,23 +95,25 @@ def normalize_parkings(features: DataFrame) -> DataFrame:
         "source_file", "position", "geometry.coordinates AS _xy",
         "try_variant_get(try_parse_json(properties), '$', 'map<string,variant>') AS _p",
     )
-    pick = {name: first_present_sql("_p", keys) for name, keys in [
-        ("name", NAME_KEYS), ("address", ADDRESS_KEYS), ("capacity", CAPACITY_KEYS), ("pmr", PMR_KEYS),
-        ("rate", RATE_KEYS), ("open", OPEN_24H_KEYS), ("operator", OPERATOR_KEYS), ("charging", CHARGING_KEYS),
-    ]}
-    return parsed.selectExpr(
+    picks = [("name", NAME_KEYS), ("address", ADDRESS_KEYS), ("capacity", CAPACITY_KEYS), ("pmr", PMR_KEYS),
+             ("rate", RATE_KEYS), ("open", OPEN_24H_KEYS), ("operator", OPERATOR_KEYS), ("charging", CHARGING_KEYS)]
+    # Each pick is its own column, so the typed conversions below refer to it
+    # instead of repeating the lookup wherever they test its kind.
+    picked = parsed.selectExpr("source_file", "position", "_xy",
+                               *[f"{first_present_sql('_p', keys)} AS _{name}" for name, keys in picks])
+    return picked.selectExpr(
         "source_file",
         "format_string('parking_%02d', position + 1) AS id",
-        f"coalesce({text_sql(pick['name'])}, '') AS name",
-        f"coalesce({text_sql(pick['address'])}, '') AS address",
+        f"coalesce({text_sql('_name')}, '') AS name",
+        f"coalesce({text_sql('_address')}, '') AS address",
         "get(_xy, 1) AS lat",
         "get(_xy, 0) AS lon",
-        f"coalesce(try_cast({number_sql(pick['capacity'])} AS INT), 0) AS capacity",
-        f"coalesce(try_cast({number_sql(pick['pmr'])} AS INT), 0) AS pmr_spots",
-        f"coalesce({number_sql(pick['rate'])}, 0D) AS hourly_rate_eur",
-        f"{truth_sql(pick['open'])} AS open_24h",
-        f"coalesce({text_sql(pick['operator'])}, '') AS operator",
-        f"{truth_sql(pick['charging'])} AS electric_charging",
+        f"coalesce(try_cast({number_sql('_capacity')} AS INT), 0) AS capacity",
+        f"coalesce(try_cast({number_sql('_pmr')} AS INT), 0) AS pmr_spots",
+        f"coalesce({number_sql('_rate')}, 0D) AS hourly_rate_eur",
+        f"{truth_sql('_open')} AS open_24h",
+        f"coalesce({text_sql('_operator')}, '') AS operator",
+        f"{truth_sql('_charging')} AS electric_charging",
     )
 
 
