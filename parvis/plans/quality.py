@@ -11,7 +11,7 @@ from parvis.functions.text import HH_MM_TEXT, is_blank_unicode
 from parvis.functions.geo import in_box
 from parvis.operators import quality
 from parvis.plans import layers, programme
-from parvis.sources import geojson, gtfs, osm, tables
+from parvis.sources import geojson, storage, tables
 
 # Festival days every show date must fall in.
 FESTIVAL_FIRST_DAY = dt.date(2026, 7, 5)
@@ -141,10 +141,9 @@ def check_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report_all_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One long report: duplicate, missing-value, foreign-key and rule checks, every check listed."""
-    spark_ = spark
     unique_found = check_unique(spark, data_dir).groupBy("entity", "key_column").agg(
         F.count("*").alias("violations"))
-    unique_all = spark_.createDataFrame(
+    unique_all = spark.createDataFrame(
         [(e, k) for e, keys in UNIQUE_KEYS.items() for k in keys], "entity string, key_column string")
     unique = unique_all.join(unique_found, ["entity", "key_column"], "left").select(
         "entity", F.concat(F.lit("unique:"), "key_column").alias("check"),
@@ -160,6 +159,11 @@ def quality_report_all_entities(spark: SparkSession, data_dir: str) -> DataFrame
                          (F.col("violations") == 0).alias("passed"))
 
 
+def run_quality_report(spark: SparkSession, data_dir: str, report_path: str) -> int:
+    """Write the long quality report as a table; returns its rows."""
+    return storage.write_layer(quality_report_all_entities(spark, data_dir), report_path)
+
+
 GEO_REASONS = ["null_id", "blank_name", "null_coordinates", "outside_box", "kept"]
 
 
