@@ -189,6 +189,25 @@ def geo_rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "entity", "reason", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
+# The tag profile stated in SQL over the raw elements, as an independent check.
+OSM_TAG_PROFILE_SQL = """
+WITH tags AS (
+  SELECT snapshot_date, element_type, e.key AS tag_key, e.value AS value
+  FROM osm_elements, UNNEST(map_entries(tags)) AS t(e)
+), per_value AS (
+  SELECT snapshot_date, element_type, tag_key, value, count(*) AS c FROM tags GROUP BY ALL
+)
+SELECT snapshot_date, element_type, tag_key,
+       sum(c)::BIGINT AS elements,
+       sum(CASE WHEN value IS NULL OR regexp_full_match(value, '\s*') THEN c ELSE 0 END)::BIGINT AS empty_values,
+       count(value)::BIGINT AS distinct_values,
+       arg_min(value, (-c, value)) FILTER (WHERE value IS NOT NULL) AS top_value,
+       max(c) FILTER (WHERE value IS NOT NULL)::BIGINT AS top_value_rows
+FROM per_value
+GROUP BY ALL
+"""
+
+
 def osm_tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract, element type and tag key: elements, blank values, distinct values, top value."""
     tags = layers.osm_elements(spark, data_dir).select(
