@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parvis.session import MissingInputError
+
 
 def repeated_values(df: DataFrame, entity: str, keys: Sequence[str]) -> DataFrame:
     """entity, key_column, value, n for every non-NULL key value held by two or more rows."""
@@ -41,3 +43,24 @@ def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str
     live = child.where(F.col(child_key).isNotNull() & (F.col(child_key) != ""))
     p = parent.select(F.col(parent_key).alias("_pk"))
     return live.join(p, live[child_key] == p["_pk"], "left_anti").select(*keep)
+
+
+def batch_validation(raw: DataFrame, column: str) -> DataFrame:
+    """One row judging a batch of JSON items held as text: items, non_objects, ok.
+
+    A batch passes when it holds at least one item and every item is a JSON
+    object; each item is parsed once as a VARIANT to tell its kind.
+    """
+    kind = F.upper(F.schema_of_variant(F.try_parse_json(column)))
+    judged = raw.agg(
+        F.count("*").alias("items"),
+        F.count_if(~F.coalesce(kind.startswith("OBJECT"), F.lit(False))).alias("non_objects"),
+    )
+    return judged.withColumn("ok", (F.col("items") > 0) & (F.col("non_objects") == 0))
+
+
+def validate_batch(raw: DataFrame, column: str, source: str) -> None:
+    """Raise naming ``source`` when a batch is empty or holds anything but JSON objects."""
+    row = batch_validation(raw, column).first()
+    if not row["ok"]:
+        raise MissingInputError(source, f"invalid batch: {row['items']} items, {row['non_objects']} not objects")

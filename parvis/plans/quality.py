@@ -190,7 +190,7 @@ def geo_rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The tag profile stated in SQL over the raw elements, as an independent check.
-OSM_TAG_PROFILE_SQL = """
+OSM_TAG_PROFILE_SQL = r"""
 WITH tags AS (
   SELECT snapshot_date, element_type, e.key AS tag_key, e.value AS value
   FROM osm_elements, UNNEST(map_entries(tags)) AS t(e)

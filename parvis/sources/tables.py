@@ -72,3 +72,21 @@ def _is_plain_scan(df: DataFrame) -> bool:
 def latest_slice(df: DataFrame, column: str, source: str) -> DataFrame:
     """Rows holding the greatest value of ``column``, every other column as given."""
     return df.where(F.col(column) == F.lit(latest_value(df, column, source)))
+
+
+def read_latest_bronze(spark: SparkSession, root: str, source: str, schema: str | None = None) -> DataFrame:
+    """Rows of the newest dated partition of a Bronze source written by ``write_snapshot``.
+
+    The partition column ``snapshot_date`` is discovered from the folder names,
+    so filtering on its greatest value prunes every other day's files unread.
+    Fails naming the source when nothing has been written.
+    """
+    path = f"{root.rstrip('/')}/{source}"
+    try:
+        reader = spark.read.schema(schema) if schema else spark.read
+        df = reader.option("basePath", path).json(path)
+    except Exception as exc:
+        raise MissingInputError(source, f"no Bronze snapshot under {path}") from exc
+    if "snapshot_date" not in df.columns:
+        raise MissingInputError(source, f"no dated snapshot under {path}")
+    return latest_slice(df, "snapshot_date", source)
