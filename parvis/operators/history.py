@@ -26,15 +26,18 @@ def date_steps(df: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
 
 def change_feed(
     versions: DataFrame, keys: Sequence[str], removed_label: str, date_col: str = "snapshot_date",
+    dates: DataFrame | None = None,
 ) -> DataFrame:
     """Per date but the first and key present at that date or the one before: the change.
 
     'new' (only now), ``removed_label`` (only before), 'changed' (some column
-    differs, NULL equal to NULL) or 'unchanged'.
+    differs, NULL equal to NULL) or 'unchanged'. ``dates`` (a ``date_col``
+    column) lists every snapshot, including one whose rows all failed
+    cleaning; by default the dates present in ``versions``.
     """
     keys = list(keys)
     rest = [c for c in versions.columns if c not in keys and c != date_col]
-    steps = date_steps(versions, date_col)
+    steps = date_steps(versions if dates is None else dates, date_col)
     now = versions.select(F.col(date_col).alias("_d"), *keys, F.struct(*rest).alias("_now"))
     moved = versions.join(steps.select(F.col("prev_date").alias(date_col), F.col("date").alias("_d")), date_col).select(
         "_d", *keys, F.struct(*rest).alias("_before"))
@@ -51,15 +54,17 @@ def change_feed(
         F.col("_d").alias(date_col), *keys, change.alias("change"))
 
 
-def version_runs(versions: DataFrame, key: str, date_col: str = "snapshot_date") -> DataFrame:
+def version_runs(versions: DataFrame, key: str, date_col: str = "snapshot_date",
+                 dates: DataFrame | None = None) -> DataFrame:
     """Versioned dimension: one row per key and run of consecutive dates with identical rows.
 
     valid_from is the run's first date, valid_to the next date after the run
     (NULL when the run reaches the latest date), is_current when valid_to is NULL.
-    A key that vanishes and returns starts a new run.
+    A key that vanishes and returns starts a new run. ``dates`` lists every
+    snapshot (by default the dates present in ``versions``).
     """
     rest = [c for c in versions.columns if c not in (key, date_col)]
-    steps = date_steps(versions, date_col)
+    steps = date_steps(versions if dates is None else dates, date_col)
     rows = versions.select(key, date_col, F.struct(*rest).alias("_row")).join(
         steps.withColumnRenamed("date", date_col), date_col)
     before = versions.select(key, F.col(date_col).alias("prev_date"), F.struct(*rest).alias("_prev_row"))

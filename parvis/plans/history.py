@@ -27,17 +27,20 @@ def silver_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot after the first: new, changed, unchanged and withdrawn shows."""
-    return history.change_feed(silver_by_snapshot(spark, data_dir), ["id"], "withdrawn")
+    dates = layers.show_records(spark, data_dir).select("snapshot_date")
+    return history.change_feed(silver_by_snapshot(spark, data_dir), ["id"], "withdrawn", dates=dates)
 
 
 def venue_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per map extract after the first: venues opened, removed, changed or unchanged."""
-    return history.change_feed(venues_by_extract(spark, data_dir), ["id"], "removed")
+    dates = layers.osm_elements(spark, data_dir).select("snapshot_date")
+    return history.change_feed(venues_by_extract(spark, data_dir), ["id"], "removed", dates=dates)
 
 
 def venue_history_scd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned venue dimension over the map extracts, with validity dates."""
-    runs = history.version_runs(venues_by_extract(spark, data_dir), "id")
+    dates = layers.osm_elements(spark, data_dir).select("snapshot_date")
+    runs = history.version_runs(venues_by_extract(spark, data_dir), "id", dates=dates)
     return runs.select("id", "valid_from", "valid_to", "is_current",
                        *[c for c in cleaning.VENUE_COLUMNS if c != "id"])
 
