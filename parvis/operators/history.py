@@ -38,10 +38,18 @@ def change_feed(
     keys = list(keys)
     rest = [c for c in versions.columns if c not in keys and c != date_col]
     steps = date_steps(versions if dates is None else dates, date_col)
-    now = versions.select(F.col(date_col).alias("_d"), *keys, F.struct(*rest).alias("_now"))
-    moved = versions.join(steps.select(F.col("prev_date").alias(date_col), F.col("date").alias("_d")), date_col).select(
-        "_d", *keys, F.struct(*rest).alias("_before"))
-    compared = now.join(moved, ["_d", *keys], "full_outer")
+    # Each version is read once and emitted twice: as "now" at its own date and
+    # as "before" at the next snapshot date; one grouped pass then compares them.
+    row = F.struct(*rest)
+    tagged = versions.join(steps.select(F.col("date").alias(date_col), "next_date"), date_col).select(
+        *keys, F.explode(F.array(
+            F.struct(F.col(date_col).alias("_d"), row.alias("_now"), F.lit(None).cast(row_type(versions, rest))
+                     .alias("_before")),
+            F.struct(F.col("next_date").alias("_d"), F.lit(None).cast(row_type(versions, rest)).alias("_now"),
+                     row.alias("_before")),
+        )).alias("_t"))
+    compared = tagged.where(F.col("_t._d").isNotNull()).groupBy(F.col("_t._d").alias("_d"), *keys).agg(
+        F.max("_t._now").alias("_now"), F.max("_t._before").alias("_before"))
     later_dates = steps.where(F.col("prev_date").isNotNull()).select(F.col("date").alias("_d"))
     change = (
         F.when(F.col("_before").isNull(), F.lit("new"))
@@ -54,6 +62,12 @@ def change_feed(
         F.col("_d").alias(date_col), *keys, change.alias("change"))
 
 
+def row_type(df: DataFrame, cols: Sequence[str]) -> str:
+    """DDL of the struct of ``cols`` of ``df``."""
+    fields = {f.name: f for f in df.schema.fields}
+    return "struct<" + ", ".join(f"`{c}`: {fields[c].dataType.simpleString()}" for c in cols) + ">"
+
+
 def version_runs(versions: DataFrame, key: str, date_col: str = "snapshot_date",
                  dates: DataFrame | None = None) -> DataFrame:
     """Versioned dimension: one row per key and run of consecutive dates with identical rows.

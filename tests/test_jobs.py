@@ -85,3 +85,22 @@ def test_stream_latest_state_matches_batch_ingest_choice(spark, sf0001, scratch)
              .collect()}
     latest = {r.number: r.last_update for r in bikes.latest_readings(layers.bike_readings(spark, sf0001)).collect()}
     assert state == latest
+
+
+def test_change_feed_labels_and_empty_snapshot(spark):
+    schema = "snapshot_date date, id string, v string"
+    d1, d2, d3, d4 = (dt.date(2026, 7, i) for i in (1, 2, 3, 4))
+    versions = spark.createDataFrame([
+        (d1, "a", "x"), (d1, "b", "y"), (d1, "c", None),
+        (d2, "a", "x"), (d2, "c", None), (d2, "d", "z"), (d2, "b", "y2"),
+        (d4, "a", "x"),
+    ], schema)
+    # Snapshot d3 landed, but none of its rows survived cleaning.
+    dates = spark.createDataFrame([(d,) for d in (d1, d2, d3, d4)], "snapshot_date date")
+    got = {(r.snapshot_date, r.id): r.change
+           for r in history_ops.change_feed(versions, ["id"], "withdrawn", dates=dates).collect()}
+    assert got == {
+        (d2, "a"): "unchanged", (d2, "b"): "changed", (d2, "c"): "unchanged", (d2, "d"): "new",
+        (d3, "a"): "withdrawn", (d3, "b"): "withdrawn", (d3, "c"): "withdrawn", (d3, "d"): "withdrawn",
+        (d4, "a"): "new",
+    }
