@@ -104,3 +104,13 @@ def test_change_feed_labels_and_empty_snapshot(spark):
         (d3, "a"): "withdrawn", (d3, "b"): "withdrawn", (d3, "c"): "withdrawn", (d3, "d"): "withdrawn",
         (d4, "a"): "new",
     }
+
+
+def test_staged_streams_equal_their_batch_jobs(spark, sf0001, scratch):
+    from parvis.plans import ingest
+    pages = _rows(streams.stream_pages_flatten(spark, sf0001, os.path.join(scratch, "p")))
+    assert pages == _rows(ingest.shows_ingest(spark, sf0001).drop("snapshot_date"))
+    spells = _rows(streams.stream_station_empty_spells(spark, sf0001, os.path.join(scratch, "e")))
+    assert spells == _rows(streams.empty_spells(layers.bike_readings(spark, sf0001)))
+    again = _rows(streams.stream_station_empty_spells(spark, sf0001, os.path.join(scratch, "e")))
+    assert again == spells
