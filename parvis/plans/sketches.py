@@ -50,12 +50,11 @@ def approx_venue_heavy_hitters(spark: SparkSession, data_dir: str, share: float
     """Venue ids (NULL and empty included) holding at least ``share`` of all listing rows.
 
     Counts are combined on the map side before the shuffle, so a hot key costs
-    one partial count per task; the total is a one-row aggregate.
+    one partial count per task; the total is a scalar subquery.
     """
     records = layers.show_records(spark, data_dir)
     counts = records.groupBy("venue_id").agg(F.count("*").alias("est_rows"))
-    total = records.agg(F.count("*").alias("_n")).withColumn("_k", F.lit(0))
-    # The total is exactly one row, so broadcasting it is bounded whatever the data size.
-    with_n = counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
-    hot = with_n.where(F.col("est_rows") >= F.lit(share) * F.col("_n"))
-    return hot.select("venue_id", "est_rows", (F.col("est_rows") / F.col("_n")).alias("est_share"))
+    # The row total is a scalar subquery, evaluated once and used as a constant.
+    total = records.select(F.count("*")).scalar()
+    hot = counts.where(F.col("est_rows") >= F.lit(share) * total)
+    return hot.select("venue_id", "est_rows", (F.col("est_rows") / total).alias("est_share"))
