@@ -14,10 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _row_struct(df: DataFrame, cols: Sequence[str], alias: str):
-    return F.struct(*[df[c] for c in cols]).alias(alias)
-
-
 def upsert_replace(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Whole-row upsert: batch rows replace stored rows with the same key (NULLs overwrite)."""
     keys = list(keys)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parvis.functions.text import HH_MM_TEXT, is_blank_unicode
-from parvis.functions.geo import in_box
-from parvis.operators import quality
+from parvis.operators import cleaning, quality
 from parvis.plans import layers, programme
 from parvis.sources import geojson, storage, tables
 
@@ -175,13 +174,7 @@ def geo_rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "bike_stations": layers.bronze_bike_stations(spark, data_dir),
         "bus_stops": layers.bronze_bus_stops(spark, data_dir),
     }
-    reason = (
-        F.when(F.col("id").isNull(), F.lit("null_id"))
-        .when(is_blank_unicode("name"), F.lit("blank_name"))
-        .when(F.col("lat").isNull() | F.col("lon").isNull(), F.lit("null_coordinates"))
-        .when(~in_box("lat", "lon"), F.lit("outside_box"))
-        .otherwise(F.lit("kept"))
-    )
+    reason = F.coalesce(cleaning.located_reject_reason(), F.lit("kept"))
     judged = _union(df.select(F.lit(e).alias("entity"), reason.alias("reason")) for e, df in inputs.items())
     counted = judged.groupBy("entity", "reason").agg(F.count("*").alias("rows"))
     grid = spark.createDataFrame([(e, r) for e in inputs for r in GEO_REASONS], "entity string, reason string")

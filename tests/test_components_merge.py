@@ -81,3 +81,18 @@ def test_graph_store_merge_property_wise_and_edges(spark):
     nodes2, stored2, counts2 = graph_jobs.load_graph(batch, edges, nodes, stored)
     c2 = {(r.kind, r.name): r for r in counts2.collect()}
     assert all(r.created == 0 and r.updated == 0 for r in c2.values())
+
+
+def test_merge_properties_keeps_stored_values_under_nulls(spark):
+    schema = "label string, id string, title string, price double"
+    store = spark.createDataFrame([("Event", "e1", "Old", 10.0), ("Event", "e2", "Keep", 5.0)], schema)
+    batch = spark.createDataFrame([("Event", "e1", None, 12.0), ("Event", "e3", "New", None)], schema)
+    merged = merge.merge_properties(store, batch, ["label", "id"])
+    assert {r.id: (r.title, r.price) for r in merged.collect()} == {
+        "e1": ("Old", 12.0), "e2": ("Keep", 5.0), "e3": ("New", None)}
+    flags = {r.id: (r.created, r.updated) for r in merge.merge_property_counts(store, batch, ["label", "id"]).collect()}
+    assert flags == {"e1": (False, True), "e3": (True, False)}
+    again = merge.merge_properties(merged, batch, ["label", "id"])
+    assert sorted(again.collect()) == sorted(merged.collect())
+    unchanged = {r.id: r.updated for r in merge.merge_property_counts(merged, batch, ["label", "id"]).collect()}
+    assert unchanged == {"e1": False, "e3": False}
