@@ -99,13 +99,25 @@ def bike_empty_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     features = reading_features(layers.bike_readings(spark, data_dir))
     labelled = emptiness_labels(features)
-    assembler = VectorAssembler(inputCols=["bikes", "stands", "fill", "hour"], outputCol="features")
-    model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.01)]).fit(labelled)
+    inputs = ["bikes", "stands", "fill", "hour"]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    fitted = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.01)]).fit(labelled)
     latest = features.groupBy("number").agg(F.max("last_update").alias("last_update")).join(
         features, ["number", "last_update"])
-    scored = model.transform(latest)
-    return scored.select(
+    # The model is a handful of numbers: scoring applies them as a native
+    # expression, so no model object has to travel with the tasks.
+    lr = fitted.stages[1]
+    if lr.numClasses < 2:
+        # Every past reading had the same label; the forecast is that label.
+        only = labelled.agg(F.max("label")).first()[0] or 0.0
+        p_empty = F.lit(float(only))
+    else:
+        linear = F.lit(float(lr.intercept))
+        for name, w in zip(inputs, lr.coefficients.toArray()):
+            linear = linear + F.lit(float(w)) * F.col(name)
+        p_empty = 1.0 / (1.0 + F.exp(-linear))
+    return latest.select(
         "number", "last_update", F.col("bikes").cast("bigint").alias("available_bikes"),
-        vector_to_array("probability")[1].alias("p_empty_next_hour"),
-        (F.col("prediction") == 1.0).alias("predicted_empty"),
+        p_empty.alias("p_empty_next_hour"),
+        (p_empty > 0.5).alias("predicted_empty"),
     )
