@@ -45,13 +45,6 @@ def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_scratch(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared checkpoint folder and return a scan of it."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def configure(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
     """Settings every job assumes: adaptive execution with skew splitting, UTC."""
     conf = spark.conf

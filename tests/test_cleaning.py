@@ -105,3 +105,21 @@ def test_clean_parkings_accepts_either_rate_name(spark):
     b = cleaning.clean_parkings(with_rate).first()
     assert a.capacity == 0 and a.hourly_rate == 0.0 and a.type is None
     assert b.hourly_rate == 1.5 and b.type == "ouvrage" and b.source_file is None
+
+
+def test_enrichment_keeps_every_show_once(spark, sf001):
+    from parvis.operators import enrich
+    from parvis.plans import layers
+
+    shows = layers.silver_shows(spark, sf001)
+    venues = layers.silver_venues(spark, sf001)
+    enriched = enrich.enrich_shows(shows, venues)
+    assert enriched.count() == shows.count()
+    assert enriched.select("id").distinct().count() == shows.count()
+    venue_ids = {r.id for r in venues.collect()}
+    for r in enriched.collect():
+        if r.venue_id in venue_ids:
+            assert r.venue_name is not None
+        else:
+            assert (r.venue_name, r.venue_address, r.venue_lat, r.venue_lon, r.venue_pmr_accessible,
+                    r.venue_capacity) == (None,) * 6
