@@ -96,3 +96,26 @@ def test_nearest_points_matches_brute_force(spark):
             cands = sorted((_haversine((la, lo), (pa, po)), pid) for k, pid, pa, po in pois if k == kind)
             assert got[(vid, kind)][0] == cands[0][1]
             assert got[(vid, kind)][1] == pytest.approx(cands[0][0], abs=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_radius_join_query_matches_all_pairs_on_silver(spark, data_root, folder):
+    import os
+
+    from parvis.plans import layers, mobility
+
+    data_dir = os.path.join(data_root, folder)
+    venues = [(v.id, v.lat, v.lon) for v in layers.silver_venues(spark, data_dir).collect()]
+    points = [(p.poi_kind + "|" + p.poi_id, p.lat, p.lon) for p in mobility.points_of_interest(spark, data_dir).collect()]
+    want = {}
+    for vid, la, lo in venues:
+        for pid, pa, po in points:
+            if None not in (la, lo, pa, po):
+                d = _haversine((la, lo), (pa, po))
+                if d <= 500.0:
+                    want[(vid, pid)] = d
+    got = {(r.venue_id, r.poi_kind + "|" + r.poi_id): r.distance_m
+           for r in mobility.radius_join(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for k, d in want.items():
+        assert got[k] == pytest.approx(d, abs=1e-6)
