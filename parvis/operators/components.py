@@ -6,7 +6,7 @@ which halves path lengths, so long chains settle in logarithmically many
 rounds. Each round is a pair of equi-joins and one grouped ``min`` combined on
 the map side; labels are cut from their lineage in the shared checkpoint folder
 every round, so a lost executor never replays the whole iteration. Each round
-is one job; whether any label moved is read from the materialised round.
+is one job: whether any label moved is observed while the round is written.
 
 A component holding a large share of all nodes makes its label a hot join key;
 adaptive execution splits that partition. No round ever gathers a component into
@@ -15,7 +15,7 @@ one task or emits all pairs within it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from parvis.session import cut_lineage
@@ -48,10 +48,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
             "node", F.least("label", F.coalesce("grand", "label")).alias("label"))
         judged = jumped.join(labels.withColumnRenamed("label", "_old"), "node").select(
             "node", "label", (F.col("label") != F.col("_old")).alias("_moved"))
-        judged = cut_lineage(judged)
-        moved = judged.where("_moved").limit(1).count()
+        # The moved-label count is observed while the round is checkpointed,
+        # so each round runs as a single job.
+        moves = Observation()
+        judged = cut_lineage(judged.observe(moves, F.count_if("_moved").alias("moved")))
         labels = judged.select("node", "label")
-        if moved == 0:
+        if (moves.get.get("moved") or 0) == 0:
             break
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from parvis.functions.geo import EARTH_RADIUS_M, WALK_RADIUS_M, chord_for_radius, cube_cell_sql, haversine_sql
@@ -165,17 +165,21 @@ def nearest_points(
     radius = start_radius_m
     found = None
     max_radius = math.pi * EARTH_RADIUS_M * 1.01
-    pending = cut_lineage(wanted)
+    left = Observation()
+    pending = cut_lineage(wanted.observe(left, F.count(F.lit(1)).alias("n")))
     # Every round's inputs are cut from their lineage, so a round's plan never
-    # nests the plans of the rounds before it.
-    while not pending.isEmpty():
+    # nests the plans of the rounds before it; the rows still pending are
+    # counted while they are written.
+    while (left.get.get("n") or 0) > 0:
         todo_venues = located_venues.join(pending.select(F.col("venue_id").alias("id")).distinct(), "id", "left_semi")
         pairs = venue_poi_pairs(todo_venues, points, radius).join(pending, ["venue_id", "poi_kind"], "left_semi")
         best = cut_lineage(_nearest_of(pairs, tie_m))
         found = best if found is None else found.unionByName(best)
         if radius >= max_radius:
             break
-        pending = cut_lineage(pending.join(best.select("venue_id", "poi_kind"), ["venue_id", "poi_kind"], "left_anti"))
+        left = Observation()
+        pending = cut_lineage(pending.join(best.select("venue_id", "poi_kind"), ["venue_id", "poi_kind"], "left_anti")
+                              .observe(left, F.count(F.lit(1)).alias("n")))
         radius = min(radius * growth, max_radius)
     if found is None:
         found = wanted.select("venue_id", "poi_kind", F.lit(None).cast("string").alias("poi_id"),
