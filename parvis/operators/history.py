@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parvis.functions.geo import haversine_m
+
 
 def date_steps(df: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
     """date, prev_date, next_date over the distinct dates present.
@@ -128,3 +130,28 @@ def apply_extract(history: DataFrame, extract: DataFrame, key: str, extract_date
         *[F.col(f"_new.{c}").alias(c) for c in rest])
     cols = [key, "valid_from", "valid_to", "is_current", *rest]
     return closed.select(*cols).unionByName(unchanged).unionByName(ending).unionByName(opening)
+
+
+def venue_impact(before: DataFrame, now: DataFrame, shows: DataFrame) -> DataFrame:
+    """Shows at venues that vanished, moved or changed accessibility between two extracts.
+
+    ``before`` and ``now`` are Silver venues of the two extracts, ``shows`` the
+    Silver shows. One row per show at a changed venue: id, title, venue_id,
+    change, moved_m, access_before, access_after.
+    """
+    b = before.select(F.col("id").alias("venue_id"), F.col("lat").alias("lat0"), F.col("lon").alias("lon0"),
+                      F.col("pmr_accessible").alias("access_before"))
+    n = now.select(F.col("id").alias("venue_id"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"),
+                   F.col("pmr_accessible").alias("access_after"), F.lit(True).alias("_present"))
+    pairs = b.join(n, "venue_id", "left").withColumn("moved_m", haversine_m("lat0", "lon0", "lat1", "lon1"))
+    moved = F.coalesce(F.col("moved_m") > 0, F.lit(False))
+    access = ~F.col("access_before").eqNullSafe(F.col("access_after"))
+    change = (
+        F.when(F.col("_present").isNull(), F.lit("removed"))
+        .when(moved & access, F.lit("moved_and_access_changed"))
+        .when(moved, F.lit("moved"))
+        .when(access, F.lit("access_changed"))
+    )
+    changed = pairs.withColumn("change", change).where(F.col("change").isNotNull())
+    return shows.select("id", "title", "venue_id").join(changed, "venue_id").select(
+        "id", "title", "venue_id", "change", "moved_m", "access_before", "access_after")

@@ -180,3 +180,23 @@ def run_document_load(spark: SparkSession, silver_root: str, store_in: str | Non
         storage.write_layer(merge.upsert_replace(target, batch, keys), f"{store_out.rstrip('/')}/{name}")
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+def venue_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current shows whose venue moved, changed accessibility or vanished between the two newest extracts.
+
+    One row per Silver show at such a venue: id, title, venue_id, change
+    ('removed', 'moved', 'access_changed' or 'moved_and_access_changed'),
+    moved_m (great-circle metres between the venue's two positions, NULL when
+    removed), access_before and access_after.
+    """
+    versions = venues_by_extract(spark, data_dir)
+    extracts = layers.osm_elements(spark, data_dir).select("snapshot_date").distinct()
+    newest = [r[0] for r in extracts.orderBy(F.col("snapshot_date").desc()).limit(2).collect()]
+    if len(newest) < 2:
+        return spark.createDataFrame([], "id string, title string, venue_id string, change string, "
+                                         "moved_m double, access_before boolean, access_after boolean")
+    now_d, before_d = newest
+    before = versions.where(F.col("snapshot_date") == F.lit(before_d)).drop("snapshot_date")
+    now = versions.where(F.col("snapshot_date") == F.lit(now_d)).drop("snapshot_date")
+    return history.venue_impact(before, now, layers.silver_shows(spark, data_dir))

@@ -114,3 +114,17 @@ def test_staged_streams_equal_their_batch_jobs(spark, sf0001, scratch):
     assert spells == _rows(streams.empty_spells(layers.bike_readings(spark, sf0001)))
     again = _rows(streams.stream_station_empty_spells(spark, sf0001, os.path.join(scratch, "e")))
     assert again == spells
+
+
+def test_venue_impact_flags_moves_access_and_removals(spark):
+    venue_schema = "id string, lat double, lon double, pmr_accessible boolean"
+    before = spark.createDataFrame([("v1", 43.94, 4.80, True), ("v2", 43.94, 4.81, False),
+                                    ("v3", 43.95, 4.81, True), ("v4", 43.93, 4.80, None)], venue_schema)
+    now = spark.createDataFrame([("v1", 43.94, 4.80, True), ("v2", 43.941, 4.81, True),
+                                 ("v4", 43.93, 4.80, False)], venue_schema)
+    shows = spark.createDataFrame([("s1", "A", "v1"), ("s2", "B", "v2"), ("s3", "C", "v3"), ("s4", "D", "v4"),
+                                   ("s5", "E", "")], "id string, title string, venue_id string")
+    got = {r.id: (r.change, r.moved_m is not None and r.moved_m > 100) for r in
+           history_ops.venue_impact(before, now, shows).collect()}
+    assert got == {"s2": ("moved_and_access_changed", True), "s3": ("removed", False),
+                   "s4": ("access_changed", False)}
