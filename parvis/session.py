@@ -18,14 +18,17 @@ class MissingInputError(RuntimeError):
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage write there, never to a machine-local folder. The
-    session must carry the setting; tests set their own.
+    Jobs that cut lineage or keep stream state write there, never to a
+    machine-local folder. A session without the setting falls back to a folder
+    under its warehouse directory (``spark.sql.warehouse.dir``), the storage a
+    cluster already shares for managed tables.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared folder")
+        root = f"{warehouse.rstrip('/')}/_parvis_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
