@@ -123,3 +123,15 @@ def test_enrichment_keeps_every_show_once(spark, sf001):
         else:
             assert (r.venue_name, r.venue_address, r.venue_lat, r.venue_lon, r.venue_pmr_accessible,
                     r.venue_capacity) == (None,) * 6
+
+
+def test_dedup_of_a_hot_key_combines_before_the_shuffle(spark):
+    # Made-up rows: one id holds a third of all rows.
+    rows = [(f"s{i % 2000}" if i % 3 else "hot", f"t{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "id string, title string").repartition(8)
+    deduped = cleaning.dedup_by_key(df, ["id"])
+    plan = deduped._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan
+    assert plan.index("partial_min") > plan.index("Exchange hashpartitioning(id")
+    out = {r.id: r.title for r in deduped.collect()}
+    assert len(out) == 2001 and out["hot"] == min(t for i, t in rows if i == "hot")
