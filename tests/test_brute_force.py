@@ -7,8 +7,14 @@ import math
 import re
 from collections import defaultdict
 
+import os
+
+import pytest
+
 from parvis.plans import bikes, layers, mobility, programme
 
+FOLDERS = ["sf0.001", "odd"]
+
 CLOCK = re.compile(r"^([01][0-9]|2[0-3]):[0-5][0-9]$")
 
 
@@ -20,7 +26,9 @@ def _days(show):
         d += dt.timedelta(days=1)
 
 
-def test_schedule_overlaps_match_all_pairs(spark, sf0001):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_schedule_overlaps_match_all_pairs(spark, data_root, folder):
+    sf0001 = os.path.join(data_root, folder)
     shows = layers.silver_shows(spark, sf0001).collect()
     perf = defaultdict(list)
     for s in shows:
@@ -47,7 +55,9 @@ def _haversine(a, b):
     return 2 * 6_371_000.0 * math.atan2(math.sqrt(min(max(h, 0), 1)), math.sqrt(1 - min(max(h, 0), 1)))
 
 
-def test_sold_out_alternatives_match_brute_force(spark, sf0001):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_sold_out_alternatives_match_brute_force(spark, data_root, folder):
+    sf0001 = os.path.join(data_root, folder)
     shows = layers.silver_shows(spark, sf0001).collect()
     venues = {v.id: (v.lat, v.lon) for v in layers.silver_venues(spark, sf0001).collect()}
     by_day = defaultdict(list)
@@ -68,7 +78,9 @@ def test_sold_out_alternatives_match_brute_force(spark, sf0001):
     assert got == want
 
 
-def test_rebalancing_flows_and_station_history_match_brute_force(spark, sf0001):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rebalancing_flows_and_station_history_match_brute_force(spark, data_root, folder):
+    sf0001 = os.path.join(data_root, folder)
     readings = layers.bike_readings(spark, sf0001).collect()
     kept = {}
     for r in readings:
@@ -102,7 +114,11 @@ def test_rebalancing_flows_and_station_history_match_brute_force(spark, sf0001):
             continue
         lat = r.position.lat if r.position else None
         lng = r.position.lng if r.position else None
-        rank = (-r.fetched_at.timestamp(), r.name is not None, r.name or "", r.address is not None, r.address or "")
+        # Remaining ties (same time, name and address) are left open by the rule;
+        # like the job, take the least position and stands, NULLs first.
+        rank = (-r.fetched_at.timestamp(), r.name is not None, r.name or "", r.address is not None, r.address or "",
+                lat is not None, lat or 0.0, lng is not None, lng or 0.0,
+                r.bike_stands is not None, r.bike_stands or 0)
         key = (r.number, r.last_update)
         if key not in attrs or rank < attrs[key][0]:
             attrs[key] = (rank, (r.name, r.address, lat, lng, r.bike_stands))
@@ -120,7 +136,9 @@ def test_rebalancing_flows_and_station_history_match_brute_force(spark, sf0001):
     assert got_versions == want_versions
 
 
-def test_duplicate_clusters_match_union_find(spark, sf0001):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_duplicate_clusters_match_union_find(spark, data_root, folder):
+    sf0001 = os.path.join(data_root, folder)
     from parvis.operators import cleaning
     rows = cleaning.valid_shows(layers.latest_show_records(spark, sf0001)).collect()
     parent = {r.id: r.id for r in rows}
