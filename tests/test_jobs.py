@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from parvis.operators import history as history_ops
@@ -16,7 +17,9 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_silver_history_rebuilds_only_changed_snapshots(spark, sf0001, scratch):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_silver_history_rebuilds_only_changed_snapshots(spark, data_root, folder, scratch):
+    sf0001 = os.path.join(data_root, folder)
     root = os.path.join(scratch, "history")
     first = history.run_silver_history(spark, sf0001, root)
     assert len(first) == layers.show_records(spark, sf0001).select("snapshot_date").distinct().count()
@@ -26,7 +29,9 @@ def test_silver_history_rebuilds_only_changed_snapshots(spark, sf0001, scratch):
         _rows(history.silver_history_build(spark, sf0001))
 
 
-def test_replay_step_by_step_equals_closed_form(spark, sf0001, scratch):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_replay_step_by_step_equals_closed_form(spark, data_root, folder, scratch):
+    sf0001 = os.path.join(data_root, folder)
     final = history.run_replay_upsert(spark, sf0001, os.path.join(scratch, "replay"))
     stepwise = spark.read.parquet(final)
     closed = history.replay_snapshots_upsert(spark, sf0001)
