@@ -61,7 +61,9 @@ def test_versioned_venues_apply_extract_is_idempotent(spark):
     assert {(r.id, r.valid_from): (r.valid_to, r.is_current, r.name) for r in runs.collect()} == got
 
 
-def test_exports_read_back_as_silver(spark, sf0001, scratch):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_exports_read_back_as_silver(spark, data_root, folder, scratch):
+    sf0001 = os.path.join(data_root, folder)
     root = os.path.join(scratch, "export")
     counts = {(r.table, r.format): r.rows for r in pipeline.run_export(spark, sf0001, root).collect()}
     for name in pipeline.EXPORT_TABLES:
@@ -111,7 +113,9 @@ def test_change_feed_labels_and_empty_snapshot(spark):
     }
 
 
-def test_staged_streams_equal_their_batch_jobs(spark, sf0001, scratch):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_staged_streams_equal_their_batch_jobs(spark, data_root, folder, scratch):
+    sf0001 = os.path.join(data_root, folder)
     from parvis.plans import ingest
     pages = _rows(streams.stream_pages_flatten(spark, sf0001, os.path.join(scratch, "p")))
     assert pages == _rows(ingest.shows_ingest(spark, sf0001).drop("snapshot_date"))
