@@ -1,16 +1,17 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Labels start as each node's own id. Every round (1) takes the least label over
-a node and its neighbours, then (2) jumps each label to its own label's label,
-which halves path lengths, so long chains settle in logarithmically many
-rounds. Each round is a pair of equi-joins and one grouped ``min`` combined on
-the map side; labels are cut from their lineage in the shared checkpoint folder
-every round, so a lost executor never replays the whole iteration. Each round
-is one job: whether any label moved is observed while the round is written.
-
-A component holding a large share of all nodes makes its label a hot join key;
-adaptive execution splits that partition. No round ever gathers a component into
-one task or emits all pairs within it.
+Edges are rewritten until every component is a star around its least node id.
+Each round runs two steps: the large star links the greater neighbours of every
+node to the least id in its neighbourhood, the small star then links the lesser
+ones to it. Links always move to a root, never one step along a path, so even a
+chain of thousands of nodes settles in about as many rounds as its length has
+digits in base two. There is no cap on the rounds: the loop ends when a round
+leaves the edges as they were.
+
+Every step is a grouped ``min`` combined on the map side and an equi-join whose
+hot keys adaptive execution splits. No round gathers a component into one task
+or emits all pairs within it. Edges are cut from their lineage in the shared
+checkpoint folder every round, so a lost executor never replays the iteration.
 """
 
 from __future__ import annotations
@@ -20,10 +21,46 @@ from pyspark.sql import functions as F
 
 from parvis.session import cut_lineage
 
-MAX_ROUNDS = 100
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.join(least, "a").where(F.col("b") > F.col("a")).select(
+        F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").where(F.col("b") != F.col("m")).select(
+        F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.withColumnRenamed("m", "b")).distinct()
+
+
+def _settle(edges: DataFrame) -> DataFrame:
+    """Star edges (a, b): every linked node a but the least of its component, and that least node b."""
+    before = None
+    while True:
+        seen = Observation()
+        edges = cut_lineage(edges.observe(
+            seen, F.count("*").alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("x"),
+            F.bit_xor(F.xxhash64("b", "a", F.lit(1))).alias("y")))
+        now = seen.get
+        if now == before or not now.get("n"):
+            return edges
+        before = now
+        edges = _small_star(_large_star(edges))
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """node, component for every end of an edge (``src``, ``dst``); component is the least node reachable."""
+    linked = edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).where(
+        F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).distinct()
+    stars = _settle(linked)
+    roots = stars.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """node, component (least node id in it), size (nodes in it).
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``. Edges
@@ -32,28 +69,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     """
     vertices = nodes.select("node").where(F.col("node").isNotNull()).distinct()
     known = vertices.select(F.col("node").alias("_n"))
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    e = edges.select("src", "dst")
     e = e.join(known, e["src"] == known["_n"], "left_semi").join(known, e["dst"] == known["_n"], "left_semi")
-    undirected = e.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        e.select(F.col("dst").alias("a"), F.col("src").alias("b"))).distinct()
-    undirected = cut_lineage(undirected)
-
-    labels = cut_lineage(vertices.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        from_neighbours = undirected.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label")
-        spread = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
-        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = spread.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-        judged = jumped.join(labels.withColumnRenamed("label", "_old"), "node").select(
-            "node", "label", (F.col("label") != F.col("_old")).alias("_moved"))
-        # The moved-label count is observed while the round is checkpointed,
-        # so each round runs as a single job.
-        moves = Observation()
-        judged = cut_lineage(judged.observe(moves, F.count_if("_moved").alias("moved")))
-        labels = judged.select("node", "label")
-        if (moves.get.get("moved") or 0) == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    labels = vertices.join(component_roots(e), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")

@@ -96,3 +96,12 @@ def test_merge_properties_keeps_stored_values_under_nulls(spark):
     assert sorted(again.collect()) == sorted(merged.collect())
     unchanged = {r.id: r.updated for r in merge.merge_property_counts(merged, batch, ["label", "id"]).collect()}
     assert unchanged == {"e1": False, "e3": False}
+
+
+def test_long_chains_are_one_component(spark):
+    for length in (131, 2000):
+        chain = ["a000"] + [f"n{length - i:05d}" for i in range(1, length)]
+        got = components.connected_components(
+            spark.createDataFrame([(n,) for n in chain], "node string"),
+            spark.createDataFrame(list(zip(chain, chain[1:])), "src string, dst string"))
+        assert [tuple(r) for r in got.groupBy("component", "size").count().collect()] == [("a000", length, length)]
