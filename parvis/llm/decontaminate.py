@@ -173,8 +173,7 @@ def with_word_count(docs: DataFrame, text_col: str, out_col: str) -> DataFrame:
     """``docs`` and the number of words that contamination counts in each text."""
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        parts = [np.bincount(W.words(part, W.ALNUM).doc, minlength=len(part)) for _, part in W.slices(texts)]
-        return pa.array(np.concatenate(parts) if parts else [], pa.int64())
+        return W.word_counts(texts, W.ALNUM)
 
     return docs.withColumn(out_col, count(F.col(text_col)))
 

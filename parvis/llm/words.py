@@ -111,25 +111,39 @@ def _span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix(out)
 
 
+def _starts(inside: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    begins[edges] = inside[edges]
+    return np.flatnonzero(begins)
+
+
 def words(texts: pa.Array, member: np.ndarray = NOT_SPACE) -> Words:
     """All words of ``texts`` in order; give bounded slices of a column."""
     data, offsets = buffers(texts)
+    inside = member[data]
+    edges = offsets[1:-1][offsets[1:-1] < len(data)]
+    start = _starts(inside, edges)
+    stops = inside.copy()
+    stops[:-1] &= ~inside[1:]
+    last = edges[edges > 0] - 1
+    stops[last] = inside[last]
+    end = np.flatnonzero(stops) + 1
+    doc = np.searchsorted(offsets, start, "right") - 1
     with np.errstate(over="ignore"):
-        inside = np.zeros(len(data) + 1, bool)
-        inside[:-1] = member[data]
-        begins = inside[:-1].copy()
-        begins[1:] &= ~inside[:-2] if len(data) > 1 else True
-        edges = offsets[1:-1][offsets[1:-1] < len(data)]
-        begins[edges] = inside[edges]
-        start = np.flatnonzero(begins)
-        stops = inside[:-1] & ~inside[1:]
-        last = edges[edges > 0] - 1
-        stops[last] = inside[last]
-        end = np.flatnonzero(stops) + 1
-        doc = np.searchsorted(offsets, start, "right") - 1
         return Words(data, offsets, start, end, doc, _span_hashes(data, start, end))
 
 
+def word_counts(texts: pa.Array, member: np.ndarray = NOT_SPACE) -> pa.Array:
+    """Number of words of each text."""
+    counts = [np.zeros(0, np.int64)]
+    for _, part in slices(texts):
+        data, offsets = buffers(part)
+        start = _starts(member[data], offsets[1:-1][offsets[1:-1] < len(data)])
+        counts.append(np.diff(np.searchsorted(start, offsets)))
+    return pa.array(np.concatenate(counts), pa.int64())
+
+
 def prefix_hashes(w: Words, size: int) -> np.ndarray:
     """Hash of each word's first ``size`` bytes; of the whole word if it is no longer."""
     with np.errstate(over="ignore"):

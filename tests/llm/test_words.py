@@ -20,6 +20,7 @@ def test_words_match_a_regular_expression():
         found = [(int(d), _lower(bytes(got.data[s:e]).decode())) for d, s, e in zip(got.doc, got.start, got.end)]
         want = [(i, m) for i, t in enumerate(TEXTS) for m in re.findall(pattern, _lower(t))]
         assert found == want
+        assert W.word_counts(pa.array(TEXTS, pa.string()), member).to_pylist() == [len(re.findall(pattern, _lower(t))) for t in TEXTS]
         by_hash = {}
         for h, (_, word) in zip(got.hash.tolist(), found):
             assert by_hash.setdefault(h, word) == word
