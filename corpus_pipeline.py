@@ -3,6 +3,8 @@
 ``STAGES`` names the steps in order. Each takes (spark, docs, sf_dir), where
 ``docs`` is what the step before kept and ``sf_dir`` the folder with labels and
 benchmark, and returns a DataFrame; all but the last return the columns of ``docs``.
+Lists of documents to keep or drop grow with the corpus, so joins with them are
+sort-merge joins at every size.
 """
 
 from __future__ import annotations
@@ -28,23 +30,22 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """
     dropped = simhash.near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
         F.col("doc_id").alias("_id")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+    return docs.join(dropped.hint("merge"), docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
     leaks = decontaminate.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select(F.col("doc_id").alias("_id")), docs["doc_id"] == F.col("_id"), "left_anti")
+    return docs.join(leaks.select(F.col("doc_id").alias("_id")).hint("merge"), docs["doc_id"] == F.col("_id"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a mix at the sources' target weights takes, repeated for each epoch over them."""
-    named = docs.select(F.col("doc_id").alias("id"), "text", "source")
-    judged = mixing.with_quality(named.select("id", "source", mixing.word_count("text").alias("size")),
-                                 spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    sizes = docs.select(F.col("doc_id").alias("id"), "source", mixing.word_count("text").alias("size"))
+    judged = mixing.with_quality(sizes, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     sized = written(judged.withColumn("key", mixing.sampling_key(F.col("id"), F.col("quality"))), "mix-sizes")
     per_source = mixing.plan(sized).withColumnRenamed("source", "_source")
-    keys = sized.groupBy(F.col("id").alias("_id")).agg(F.min("key").alias("_key"))
+    keys = sized.groupBy(F.col("id").alias("_id")).agg(F.min("key").alias("_key")).hint("merge")
     taken = docs.join(per_source, docs["source"].eqNullSafe(F.col("_source"))).join(
         keys, docs["doc_id"].eqNullSafe(F.col("_id")))
     copies = mixing.copies(docs["doc_id"], F.col("_key"))
