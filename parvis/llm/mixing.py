@@ -105,14 +105,13 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
-    """id, size, source_size, target and copies of every row of ``docs`` (id, text, source, quality).
+    """id, size, source_size, target and copies of every row of ``docs`` (id, size in words, source, quality).
 
     A document is taken whole or not at all, so a source comes within half a
     document of its target. Rows that share an id are drawn together; rows
     without an id are drawn as one.
     """
-    sized = written(docs.select("id", "source", word_count("text").alias("size"), sampling_key(
-        F.col("id"), F.col("quality"), seed).alias("key")), "mix-sizes")
+    sized = written(docs.select("id", "source", "size", sampling_key(F.col("id"), F.col("quality"), seed).alias("key")), "mix-sizes")
     per_source = plan(sized, weights, max_epochs).withColumnRenamed("source", "_source")
     return sized.join(per_source, F.col("source").eqNullSafe(F.col("_source"))).select(
         "id", "size", "source_size", "target", copies(F.col("id"), F.col("key")).alias("copies"))
@@ -120,7 +119,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int =
 
 def mix_documents(spark, sf_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources at their target weights takes."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select(F.col("doc_id").alias("id"), "text", "source")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select(
+        F.col("doc_id").alias("id"), "source", word_count("text").alias("size"))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return mix(with_quality(docs, labels)).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

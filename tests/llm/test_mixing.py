@@ -35,7 +35,7 @@ def test_each_source_comes_near_its_target(spark):
     rnd = random.Random(2)
     rows = [(i, "word " * rnd.randrange(1, 60), rnd.choice(["big"] * 12 + ["b", "c", "d", None]), 1.0, 0) for i in range(1500)]
     rows += [(2000, None, "b", 1.0, 0), (2001, "", "empty", 1.0, 0), (None, "one two", "c", None, 0), (5, "again", "c", 0.0, 0)]
-    docs = spark.createDataFrame(rows, "id long, text string, source string, quality double, size int")
+    docs = spark.createDataFrame(rows, "id long, text string, source string, quality double, target int").withColumn("size", mixing.word_count("text"))
     got = mixing.mix(docs).join(docs.select("id", "source").distinct(), "id", "left").collect()
     first = sorted(mixing.mix(docs).collect(), key=str)
     assert first == sorted(mixing.mix(docs.repartition(5)).collect(), key=str) and len(first) == len(rows)
@@ -53,9 +53,9 @@ def test_each_source_comes_near_its_target(spark):
 
 
 def test_better_documents_are_taken_more_often(spark):
-    docs = spark.range(4000).select("id", F.lit("one two three").alias("text"), F.lit("a").alias("source"),
+    docs = spark.range(4000).select("id", F.lit(3).alias("size"), F.lit("a").alias("source"),
                                     F.when(F.col("id") % 2 == 0, 4.0).otherwise(1.0).alias("quality"))
-    other = spark.range(4000, 5500).select("id", F.lit("one two three").alias("text"), F.lit("b").alias("source"), F.lit(1.0).alias("quality"))
+    other = spark.range(4000, 5500).select("id", F.lit(3).alias("size"), F.lit("b").alias("source"), F.lit(1.0).alias("quality"))
     got = mixing.mix(docs.unionByName(other), weights=(1, 1)).where("id < 4000").groupBy(
         F.col("id") % 2).agg(F.sum("copies")).collect()
     good, bad = (dict(map(tuple, got))[k] for k in (0, 1))
@@ -63,4 +63,4 @@ def test_better_documents_are_taken_more_often(spark):
 
 
 def test_empty_table(spark):
-    assert mixing.mix(spark.createDataFrame([], "id long, text string, source string, quality double")).count() == 0
+    assert mixing.mix(spark.createDataFrame([], "id long, size long, source string, quality double")).count() == 0
