@@ -13,13 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A dot-decimal number with an optional sign: "12", "-3", "12.5", ".5", "12.".
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 # An ISO calendar date written exactly as yyyy-MM-dd.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # A time of day written exactly as HH:MM.
-HH_MM_TEXT = r"^[0-9]{2}:[0-9]{2}$"
+HH_MM_TEXT = r"^[0-9]{2}:[0-9]{2}\z"
 
 # The characters Python's str.strip() removes: Unicode white space plus the
 # ASCII file, group, record and unit separators.

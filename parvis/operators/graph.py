@@ -132,7 +132,9 @@ def component_labels(nodes: DataFrame, edges: DataFrame, components_fn) -> DataF
     own component of size 1, even when another label shares the id.
     """
     ids = nodes.select(F.col("id").alias("node")).distinct()
-    by_id = components_fn(ids, edges.select("src", "dst"))
+    edges = edges.select("src", "dst").join(ids.withColumnRenamed("node", "src"), "src", "left_semi").join(
+        ids.withColumnRenamed("node", "dst"), "dst", "left_semi")
+    by_id = components_fn(ids, edges)
     live = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
     linked = by_id.join(live.distinct(), "node", "left_semi").select("node", "component")
     labelled = nodes.select("label", F.col("id").alias("node")).join(linked, "node", "left")

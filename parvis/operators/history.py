@@ -110,7 +110,7 @@ def apply_extract(history: DataFrame, extract: DataFrame, key: str, extract_date
     An extract not newer than the history's latest date changes nothing.
     """
     rest = [c for c in extract.columns if c != key]
-    latest = history.agg(F.max("valid_from")).first()[0]
+    latest = history.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0]
     if latest is not None and extract_date <= latest:
         return history
     day = F.lit(extract_date).cast("date")

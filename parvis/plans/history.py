@@ -112,6 +112,9 @@ def run_silver_history(spark: SparkSession, data_dir: str, history_root: str) ->
         manifest = spark.read.parquet(f"{root}/_manifest")
     except Exception:
         manifest = spark.createDataFrame([], seen.schema)
+    # What is seen is fixed before cleaning: rows that land meanwhile are new to the next run.
+    storage.write_layer(seen, f"{root}/_manifest_next")
+    seen = spark.read.parquet(f"{root}/_manifest_next")
     changed = seen.join(manifest, ["snapshot_date", "rows", "last_ingested_at"], "left_anti")
     dates = [r[0] for r in changed.select("snapshot_date").collect()]
     if dates:
@@ -119,8 +122,7 @@ def run_silver_history(spark: SparkSession, data_dir: str, history_root: str) ->
         silver = cleaning.clean_shows(todo, keep=["snapshot_date"])
         silver.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "snapshot_date").parquet(f"{root}/shows")
-        storage.write_layer(seen, f"{root}/_manifest_next")
-        spark.read.parquet(f"{root}/_manifest_next").write.mode("overwrite").parquet(f"{root}/_manifest")
+        seen.write.mode("overwrite").parquet(f"{root}/_manifest")
     return dates
 
 

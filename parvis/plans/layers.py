@@ -6,33 +6,12 @@ DataFrame; nothing is written until a sink is called.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 
 from parvis.operators import cleaning
 from parvis.sources import bikes, geojson, gtfs, osm, tables
 
 
-def per_session(build):
-    """Reuse the lazy DataFrame a layer function built for the same session and folder.
-
-    Landed tables are immutable, so the plan of a layer over them never
-    changes; reusing it saves rebuilding identical plans on the driver when
-    one job reads a layer several times. Execution is unaffected.
-    """
-    built: dict[tuple[int, str], DataFrame] = {}
-
-    @functools.wraps(build)
-    def layer(spark: SparkSession, data_dir: str) -> DataFrame:
-        key = (id(spark._jsparkSession), data_dir.rstrip("/"))
-        if key not in built:
-            built[key] = build(spark, data_dir)
-        return built[key]
-
-    return layer
-
-
 # Names under which each source is reported in errors.
 SHOWS_SOURCE = "events"
 VENUES_SOURCE = "venues"
@@ -45,13 +24,11 @@ def show_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.SHOW_RECORDS)
 
 
-@per_session
 def latest_show_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the newest daily show snapshot, as landed; fails when there is none."""
     return tables.latest_slice(show_records(spark, data_dir), "snapshot_date", SHOWS_SOURCE)
 
 
-@per_session
 def silver_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_shows(latest_show_records(spark, data_dir))
 
@@ -60,33 +37,27 @@ def osm_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.OSM_ELEMENTS)
 
 
-@per_session
 def latest_osm_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.latest_slice(osm_elements(spark, data_dir), "snapshot_date", VENUES_SOURCE)
 
 
-@per_session
 def bronze_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     return osm.ingest_venues(latest_osm_elements(spark, data_dir))
 
 
-@per_session
 def silver_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_venues(bronze_venues(spark, data_dir))
 
 
-@per_session
 def latest_parking_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features = tables.read_table(spark, data_dir, tables.PARKING_FEATURES)
     return tables.latest_slice(features, "snapshot_date", PARKINGS_SOURCE)
 
 
-@per_session
 def bronze_parkings(spark: SparkSession, data_dir: str) -> DataFrame:
     return geojson.normalize_parkings(latest_parking_features(spark, data_dir))
 
 
-@per_session
 def silver_parkings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_parkings(bronze_parkings(spark, data_dir))
 
@@ -95,12 +66,10 @@ def bike_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.BIKE_READINGS)
 
 
-@per_session
 def bronze_bike_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return bikes.ingest_bike_stations(bike_readings(spark, data_dir))
 
 
-@per_session
 def silver_bike_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_bike_stations(bronze_bike_stations(spark, data_dir))
 
@@ -109,12 +78,10 @@ def gtfs_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.GTFS_ARCHIVES)
 
 
-@per_session
 def bronze_bus_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return gtfs.ingest_bus_stops(gtfs_archives(spark, data_dir))
 
 
-@per_session
 def silver_bus_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_bus_stops(bronze_bus_stops(spark, data_dir))
 

@@ -13,7 +13,7 @@ from parvis.plans import layers
 CATEGORIES = ["Théâtre", "Danse", "Musique", "Cirque & Arts de la rue", "Performance"]
 
 # A valid start time: hour 00–23, minute 00–59.
-CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 # Width of the time slots used to pair overlapping performances.
 OVERLAP_SLOT_MINUTES = 60
@@ -127,11 +127,13 @@ def venue_schedule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     perf = days.select(
         "venue_id", "day", "id",
         _clock_minutes("time_start").cast("long").alias("start"),
-        (_clock_minutes("time_start") + F.col("duration_minutes")).cast("long").alias("end"),
+        (_clock_minutes("time_start").cast("long") + F.col("duration_minutes")).alias("end"),
     )
     slot = OVERLAP_SLOT_MINUTES
+    # Overlaps begin where the later performance starts, so no slot after midnight is needed.
     slotted = perf.withColumn(
-        "slot", F.explode(F.sequence(F.floor(F.col("start") / slot), F.floor((F.col("end") - 1) / slot))))
+        "slot", F.explode(F.sequence(F.floor(F.col("start") / slot), F.least(
+            F.floor((F.col("end") - 1) / slot), F.lit((24 * 60 - 1) // slot)))))
     a = slotted.select("venue_id", "day", "slot", F.col("id").alias("show_a"),
                        F.col("start").alias("sa"), F.col("end").alias("ea"))
     b = slotted.select("venue_id", "day", "slot", F.col("id").alias("show_b"),

@@ -48,24 +48,21 @@ def _explode_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     cols = ["archive_id", "file_name", "has_stops", "row_no", "stop_id", "stop_name",
             "stop_lat", "stop_lon", "wheelchair_boarding"]
     for batch in batches:
-        out = []
         for archive_id, file_name, content in zip(batch["archive_id"], batch["file_name"], batch["content"]):
             rows = _read_stops(bytes(content))
-            if rows is None:
-                out.append((archive_id, file_name, False, None, None, None, None, None, None))
-                continue
-            for i, row in enumerate(rows):
+            out = [] if rows else [(archive_id, file_name, rows is not None, None, None, None, None, None, None)]
+            for i, row in enumerate(rows or []):
                 lat, lon = row.get("stop_lat"), row.get("stop_lon")
                 out.append((archive_id, file_name, True, i + 1, row.get("stop_id"), row.get("stop_name"),
                             lat.strip() if lat else lat, lon.strip() if lon else lon,
                             row.get("wheelchair_boarding")))
-        frame = pd.DataFrame(out, columns=cols)
-        frame["row_no"] = frame["row_no"].astype("Int32")
-        yield frame
+            frame = pd.DataFrame(out, columns=cols)
+            frame["row_no"] = frame["row_no"].astype("Int32")
+            yield frame  # one archive at a time, so that a batch of them is never held unpacked
 
 
 def raw_stop_rows(archives: DataFrame) -> DataFrame:
-    """Raw text of every stops.txt data row, plus a marker row for archives without one."""
+    """Raw text of every stops.txt data row, plus a marker row for archives without any."""
     return archives.select("archive_id", "file_name", "content").mapInPandas(_explode_archives, RAW_STOP_SCHEMA)
 
 
@@ -77,7 +74,7 @@ def _coordinate(text_col: str):
 
 def parsed_stop_rows(raw: DataFrame, box=CITY_BOX) -> DataFrame:
     """Stop rows with parsed coordinates and the stage at which each is kept or skipped."""
-    with_coords = raw.where(F.col("has_stops")).withColumns({
+    with_coords = raw.where(F.col("row_no").isNotNull()).withColumns({
         "lat": _coordinate("stop_lat"), "lon": _coordinate("stop_lon"),
     })
     stage = (

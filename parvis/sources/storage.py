@@ -46,10 +46,15 @@ def write_json(df: DataFrame, path: str) -> int:
 
 
 def write_csv(df: DataFrame, path: str) -> int:
-    """Overwrite a UTF-8 CSV dataset with one header row; arrays become compact JSON text."""
+    """Overwrite a UTF-8 CSV dataset with one header row; arrays become compact JSON text.
+
+    Quotes inside values are doubled, white space is kept, and an empty text is
+    written as two quotes, a NULL as nothing.
+    """
     cols = [F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() in ("array", "map", "struct")
             else F.col(f.name) for f in df.schema.fields]
     return _observed_write(
         df.select(*cols),
-        lambda d: d.write.mode("overwrite").option("header", "true").option("encoding", "UTF-8").csv(path),
+        lambda d: d.write.mode("overwrite").option("header", "true").option("encoding", "UTF-8").option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path),
     )
