@@ -14,8 +14,6 @@ are written so that Java's matcher neither backtracks over long runs nor recurse
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
