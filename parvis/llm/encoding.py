@@ -12,12 +12,15 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import string
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words that one worker remembers: about 100 MB.
-REMEMBERED_WORDS = 400_000
+#: Words that one worker remembers: about 250 MB.
+REMEMBERED_WORDS = 1_200_000
+#: Signs that never join the letters before them; an apostrophe may.
+_SIGNS = string.punctuation.replace("'", "")
 _UNSURE = re.compile("[\x1c-\x1f]")
 _UNIT = re.compile(r"\s*\S+|\s+")
 _encoders: dict[str, WordEncoder] = {}
@@ -47,14 +50,15 @@ class WordEncoder:
         return _UNIT.findall(text) if self._spaces_count else text.split()
 
     def _learn(self, words: set[str]) -> None:
-        """Look up new words; one that ends in a full stop or comma is its letters and that sign."""
+        """Look up new words; letters with signs after them are looked up apart."""
         known = self._known
         if len(known) + len(words) > REMEMBERED_WORDS:
             known.clear()
         split = {}
         for w in words:
-            if w[-1:] in (".", ",") and w[:-1].lower().isalpha() and max(w) < "ɐ":
-                split[w] = (w[:-1], w[-1])
+            letters = w.rstrip(_SIGNS)
+            if len(letters) < len(w) and letters.lower().isalpha() and max(w) < "ɐ":
+                split[w] = (letters, w[len(letters):])
         wanted = list({p for w in words for p in split.get(w, (w,))} - known.keys())
         known.update(zip(wanted, self._encoded(wanted)))
         known.update({w: known[a] + known[b] for w, (a, b) in split.items()})
