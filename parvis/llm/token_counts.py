@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parvis.llm.encoding import encoder, read_tokenizer, tokenizer_digest
+from parvis.llm.tables import written
 from parvis.llm.words import slices
 from parvis.session import scratch_path
 
@@ -47,8 +48,8 @@ def count_tokens(docs: DataFrame, file: str, cache: str) -> DataFrame:
                                    pa.array(np.array(sizes, np.int64))], ["content", "tokenizer", "n_tokens"])
 
     missing.mapInArrow(count, CACHE_SCHEMA).write.mode("append").parquet(cache)
-    # Two runs at once may both have appended a text.
-    counts = known().groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
+    # Two runs at once may both have appended a text. Starting from files, Spark can split the join where a text has many copies.
+    counts = written(known().groupBy("content").agg(F.max("n_tokens").alias("n_tokens")), "distinct-counts")
     return keyed.select("id", "content", F.octet_length("text").cast("long").alias("n_bytes")).join(
         counts, "content").select("id", "n_bytes", "n_tokens")
 
