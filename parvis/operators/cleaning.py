@@ -90,8 +90,8 @@ def parse_shows(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
         parse_decimal("price_max").alias("price_max"),
         parse_int_truncated("remaining_seats").alias("remaining_seats"),
         "language",
-        F.col("pmr_accessible").cast("boolean").alias("pmr_accessible"),
-        F.col("surtitled").cast("boolean").alias("surtitled"),
+        F.col("pmr_accessible").try_cast("boolean").alias("pmr_accessible"),
+        F.col("surtitled").try_cast("boolean").alias("surtitled"),
     )
 
 

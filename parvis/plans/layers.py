@@ -8,17 +8,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parvis.functions.geo import CITY_BOX
 from parvis.operators import cleaning
 from parvis.sources import bikes, geojson, gtfs, osm, tables
 
 
-# Names under which each source is reported in errors.
+# Names under which each source is written to Bronze and reported in errors.
 SHOWS_SOURCE = "events"
 VENUES_SOURCE = "venues"
 PARKINGS_SOURCE = "parkings"
 BIKES_SOURCE = "bike_stations"
 BUS_SOURCE = "transport"
 
+# What the cleaners read of each written Bronze source. Numbers and flags of shows arrive as text.
+BRONZE_SCHEMAS = {
+    SHOWS_SOURCE: "id string, external_id string, title string, description string, category string, venue_id string, "
+                  "date_start string, date_end string, time_start string, duration_minutes string, price_min string, "
+                  "price_max string, remaining_seats string, language string, pmr_accessible string, surtitled string",
+    VENUES_SOURCE: "id string, name string, address string, city string, postal_code string, lat double, lon double, "
+                   "type string, capacity int, pmr_accessible boolean, pmr_spots int, phone string, website string",
+    PARKINGS_SOURCE: "source_file string, id string, name string, lat double, lon double, capacity int, pmr_spots int, "
+                     "hourly_rate_eur double, open_24h boolean",
+    BIKES_SOURCE: "id string, name string, lat double, lon double, capacity int, available_bikes int, "
+                  "available_docks int, pmr_accessible boolean, network string",
+    BUS_SOURCE: "id string, name string, lat double, lon double, lines array<string>, pmr_accessible boolean, "
+                "shelter boolean, real_time_display boolean",
+}
+
 
 def show_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.SHOW_RECORDS)
@@ -41,8 +57,8 @@ def latest_osm_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.latest_slice(osm_elements(spark, data_dir), "snapshot_date", VENUES_SOURCE)
 
 
-def bronze_venues(spark: SparkSession, data_dir: str) -> DataFrame:
-    return osm.ingest_venues(latest_osm_elements(spark, data_dir))
+def bronze_venues(spark: SparkSession, data_dir: str, box=CITY_BOX) -> DataFrame:
+    return osm.ingest_venues(latest_osm_elements(spark, data_dir), box)
 
 
 def silver_venues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +94,8 @@ def gtfs_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.GTFS_ARCHIVES)
 
 
-def bronze_bus_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gtfs.ingest_bus_stops(gtfs_archives(spark, data_dir))
+def bronze_bus_stops(spark: SparkSession, data_dir: str, box=CITY_BOX) -> DataFrame:
+    return gtfs.ingest_bus_stops(gtfs_archives(spark, data_dir), box)
 
 
 def silver_bus_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +111,19 @@ def silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "bike_stations": silver_bike_stations(spark, data_dir),
         "bus_stops": silver_bus_stops(spark, data_dir),
     }
+
+
+def written_bronze(spark: SparkSession, bronze_root: str, source: str) -> DataFrame:
+    """Rows of a source's newest written Bronze snapshot; fails naming the source when there is none."""
+    return tables.read_latest_bronze(spark, bronze_root, source, BRONZE_SCHEMAS[source])
+
+
+def silver_from_bronze(spark: SparkSession, bronze_root: str, box=CITY_BOX) -> dict[str, DataFrame]:
+    """The five Silver tables cleaned from the newest written Bronze snapshots."""
+    return {
+        "events": cleaning.clean_shows(written_bronze(spark, bronze_root, SHOWS_SOURCE)),
+        "venues": cleaning.clean_venues(written_bronze(spark, bronze_root, VENUES_SOURCE), box=box),
+        "parkings": cleaning.clean_parkings(written_bronze(spark, bronze_root, PARKINGS_SOURCE), box=box),
+        "bike_stations": cleaning.clean_bike_stations(written_bronze(spark, bronze_root, BIKES_SOURCE), box=box),
+        "bus_stops": cleaning.clean_bus_stops(written_bronze(spark, bronze_root, BUS_SOURCE), box=box),
+    }

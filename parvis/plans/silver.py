@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parvis.functions.geo import CITY_BOX
 from parvis.operators import cleaning, enrich
 from parvis.plans import layers
 from parvis.sources import storage, tables
@@ -38,21 +39,30 @@ def events_enriched_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest-snapshot show rows that cleaning drops, each with the first rule it fails."""
-    latest = layers.latest_show_records(spark, data_dir)
+    return rejected_shows(layers.latest_show_records(spark, data_dir))
+
+
+def rejected_shows(latest: DataFrame) -> DataFrame:
+    """The Bronze show rows that cleaning drops, as they came, with the first rule each fails."""
     parsed = cleaning.parse_shows(latest, keep=[F.struct(*latest.columns).alias("_raw")])
     judged = parsed.select("_raw", cleaning.show_reject_reason().alias("reason"))
     return judged.where(F.col("reason").isNotNull()).select("_raw.*", "reason")
 
 
-def run_clean(spark: SparkSession, data_dir: str, silver_root: str) -> dict[str, int]:
-    """Write the five Silver tables, replacing previous ones; returns rows written per table."""
+def run_clean(spark: SparkSession, bronze_root: str, silver_root: str, box=CITY_BOX) -> dict[str, int]:
+    """Clean the newest written Bronze snapshots into the five Silver tables, replacing previous ones.
+
+    Returns rows written per table.
+    """
     root = silver_root.rstrip("/")
-    return {name: storage.write_layer(df, f"{root}/{name}") for name, df in layers.silver_tables(spark, data_dir).items()}
+    cleaned = layers.silver_from_bronze(spark, bronze_root, box)
+    return {name: storage.write_layer(df, f"{root}/{name}") for name, df in cleaned.items()}
 
 
-def write_rejects(spark: SparkSession, data_dir: str, silver_root: str) -> int:
-    """Quarantine the dropped show rows in a table beside Silver."""
-    return storage.write_layer(cleaning_rejects(spark, data_dir), f"{silver_root.rstrip('/')}/events_rejects")
+def write_rejects(spark: SparkSession, bronze_root: str, silver_root: str) -> int:
+    """Quarantine the show rows that cleaning dropped in a table beside Silver."""
+    rejects = rejected_shows(layers.written_bronze(spark, bronze_root, layers.SHOWS_SOURCE))
+    return storage.write_layer(rejects, f"{silver_root.rstrip('/')}/events_rejects")
 
 
 def run_enrich(spark: SparkSession, silver_root: str, gold_root: str) -> int:
