@@ -116,3 +116,15 @@ def two_digit(n: Column | str) -> Column:
 def map_value(m: Column | str, key: str) -> Column:
     """Look a key up in a map column, NULL when absent."""
     return F.try_element_at(col_of(m), F.lit(key))
+
+
+def without_exponent(number: Column) -> Column:
+    """The text of a double with its exponent written out: 1.5E7 becomes 15000000.0."""
+    exponent = F.regexp_extract(number, r"E(-?[0-9]+)$", 1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_replace(number, r"E.*|[.-]", ""), "0+$", "")
+    whole = F.rpad(digits, F.greatest(F.length(digits), exponent + 1), F.lit("0"))
+    fraction = F.substring(whole, exponent + 2, F.length(whole))
+    large = F.concat(F.substring(whole, F.lit(1), exponent + 1), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    return F.when(exponent.isNull(), number).otherwise(F.concat(sign, F.when(exponent < 0, small).otherwise(large)))

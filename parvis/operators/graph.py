@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parvis.functions.text import without_exponent
+
 # Node labels with the Silver table they come from and their properties, in order.
 NODE_LABELS = {
     "Event": ("events", ["title", "category", "date_start", "date_end", "price_min", "price_max", "pmr_accessible"]),
@@ -96,9 +98,7 @@ def property_text(c: Column, dtype: str) -> Column:
     if dtype == "date":
         return F.date_format(c, "yyyy-MM-dd")
     if dtype in ("double", "float"):
-        text = c.cast("string")
-        has_point = text.contains(".") | text.contains("E") | text.contains("N") | text.contains("I")
-        return F.when(has_point, text).otherwise(F.concat(text, F.lit(".0")))
+        return without_exponent(c.cast("string"))
     return c.cast("string")
 
 

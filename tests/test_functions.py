@@ -67,3 +67,10 @@ def test_haversine_antipodes_and_null(spark):
     assert _distance(spark, (0.0, 0.0), (0.0, 180.0)) == pytest.approx(half, rel=1e-9)
     df = spark.createDataFrame([(None, 1.0, 2.0, 3.0)], "la double, lo double, lb double, lob double")
     assert df.select(geo.haversine_m("la", "lo", "lb", "lob")).first()[0] is None
+
+
+def test_numbers_are_written_without_exponent(spark):
+    want = {1.5e7: "15000000.0", 12345678.25: "12345678.25", -1.0e22: "-1" + "0" * 22 + ".0", 1.25e-4: "0.000125",
+            -1e-10: "-0.0000000001", 0.0: "0.0", 12.0: "12.0", 0.001: "0.001"}
+    rows = spark.createDataFrame([(x,) for x in [*want, None]], "x double")
+    assert {r.x: r.text for r in rows.select("x", text.without_exponent(F.col("x").cast("string")).alias("text")).collect()} == want | {None: None}
