@@ -67,7 +67,8 @@ def _fingerprints(rows: DataFrame, window: int, kgram: int, short: list[int], it
     """Fingerprints of the texts in (id, text) with the words around them.
 
     Of items shorter than a window only the whole text is taken; ``short`` names
-    their lengths, for which documents give every k-gram of that length.
+    their lengths, for which documents give every k-gram of that length. Such
+    rows have their length as a negative ``size``, and no words around them.
     """
     reach = window - kgram
 
@@ -85,24 +86,24 @@ def _fingerprints(rows: DataFrame, window: int, kgram: int, short: list[int], it
                         found = [(at[long], grams[long], kgram)]
                         short_items = np.flatnonzero((counts > 0) & (counts < window))
                         sizes = [(int(n), short_items[counts[short_items] == n]) for n in np.unique(counts[short_items])]
-                        found += [(begin[own], _gram_hashes(w.hash, n)[begin[own]], n) for n, own in sizes]
+                        found += [(begin[own], _gram_hashes(w.hash, n)[begin[own]], -n) for n, own in sizes]
                     else:
                         for n in short:
                             grams = _gram_hashes(w.hash, n)
                             at = np.flatnonzero(w.doc[:len(grams)] == w.doc[n - 1:]) if len(grams) else np.zeros(0, int)
-                            found.append((at, grams[at], n))
+                            found.append((at, grams[at], -n))
                 out = []
-                for at, grams, size in found:
+                for at, grams, signed in found:
                     if bits is not None:
                         slot = grams % np.uint64(FILTER_BITS)
                         keep = bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
                         at, grams = at[keep], grams[keep]
-                    side = reach if size == kgram else 0
+                    size, side = abs(signed), reach if signed > 0 else 0
                     for i, h in zip(at.tolist(), grams.view(np.int64).tolist()):
                         d = int(w.doc[i])
                         lo, hi = max(i - side, int(begin[d])), min(i + size + side, int(begin[d + 1]))
                         text = [w.data[w.start[k]:w.end[k]].tobytes().lower().decode() for k in range(lo, hi)]
-                        out.append((first + d, i - int(begin[d]), size if side else -size, h,
+                        out.append((first + d, i - int(begin[d]), signed, h,
                                     text[:i - lo][::-1], " ".join(text[i - lo:i - lo + size]), text[i - lo + size:]))
                 own, at, size, h, before, gram, after = zip(*out) if out else ((),) * 7
                 strings = pa.list_(pa.string())
