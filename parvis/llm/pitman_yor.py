@@ -1,16 +1,15 @@
 """Probability of texts under a hierarchical Pitman-Yor model of words.
 
-Words are customers of restaurants, one for each class of the word before; all
-class restaurants share a parent for any context, whose own base is uniform over
-the known words and one unknown. Classes are a hash of the preceding word into a
-fixed number, so totals per context stay small however large the vocabulary.
-Gibbs sampling reseats each word's customers given the others' tables, sweep after
-sweep; predictive probabilities are averaged over the sweeps after the first.
-
-Counts cover every training text and grow with the corpus, so they stay in a
-table. Frequent words, at most ``FREQUENT_WORDS`` by construction, travel to the
-tasks and are scored there; only occurrences of the others are joined with the
-table, where none of them can be a hot key.
+Words are customers of restaurants, one for each preceding word; all restaurants
+share a parent for any context, whose own base is uniform over the known words and
+one unknown. Gibbs sampling reseats each word's customers given the others' tables,
+sweep after sweep; predictive probabilities are averaged over the sweeps after the first.
+
+Pairs of a word and the one before it, contexts and words grow with the corpus, so
+each stays in a table. Only pairs seen more than once can take a varying number of
+tables, so only they are seated anew. Frequent pairs, at most ``FREQUENT_PAIRS`` by
+construction, travel to the tasks and are scored there; occurrences of the others
+are joined with the table, where none of them can be a hot key.
 """
 
 from __future__ import annotations
@@ -18,53 +17,58 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parvis.llm import words as W
 from parvis.llm.tables import written
 
-CONTEXTS = 16
 DISCOUNT = 0.75
 STRENGTH = 1.0
 SWEEPS = 3
-#: A word is frequent if it makes up at least this part of all tokens.
-FREQUENT_WORDS = 100_000
+#: A pair is frequent if it makes up at least this part of all tokens.
+FREQUENT_PAIRS = 100_000
 _END = np.uint64(0)
 _TEXT_BYTES = 16 << 20
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, word hash, context) of every word and the end that follows each text."""
+    """(text, word hash, hash of the word before) of every word and the end that follows each text."""
     w = W.words(texts)
     ends = np.searchsorted(w.doc, np.arange(len(texts)), "right")
     hashes, doc = np.insert(w.hash, ends, _END), np.insert(w.doc, ends, np.arange(len(texts)))
-    return doc, hashes, (np.concatenate([[_END], hashes[:-1]]) >> np.uint64(40)).astype(np.int64) % CONTEXTS
+    return doc, hashes, np.concatenate([[_END], hashes[:-1]])
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """word, c (occurrences), contexts and cs (per context in which it occurs) over all texts of ``texts`` (text)."""
+def _pair_keys(context: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return context ^ (words << np.uint64(17) | words >> np.uint64(47))
+
+
+def _pair_key() -> Column:
+    """The same key as ``_pair_keys``, from the columns context and word."""
+    return F.col("context").bitwiseXOR(F.shiftleft("word", 17).bitwiseOR(F.shiftrightunsigned("word", 47)))
+
+
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """context, word, n (occurrences in training texts) and seen (in all) for every pair in ``docs`` (text, held_out)."""
     def count(batches):
         for batch in batches:
-            for _, part in W.slices(batch.column(0), _TEXT_BYTES):
-                _, words, context = _tokens(part)
-                order = np.lexsort((context, words))
-                words, context = words[order], context[order]
-                first = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (context[1:] != context[:-1])])
-                yield pa.record_batch([pa.array(words[first].view(np.int64)), pa.array(context[first].astype(np.int32)),
-                                       pa.array(np.diff(np.r_[first, len(words)]))], ["word", "context", "n"])
+            held_out = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            for start, part in W.slices(batch.column(0), _TEXT_BYTES):
+                doc, words, context = _tokens(part)
+                _, first, which = np.unique(_pair_keys(context, words), return_index=True, return_inverse=True)
+                n = np.bincount(which, ~held_out[start + doc], len(first)).astype(np.int64)
+                yield pa.record_batch([pa.array(context[first].view(np.int64)), pa.array(words[first].view(np.int64)),
+                                       pa.array(n), pa.array(np.bincount(which, minlength=len(first)))], ["context", "word", "n", "seen"])
 
-    pairs = texts.select("text").mapInArrow(count, "word long, context int, n long")
-    # All contexts of a word lie in one partition, so both aggregations share one shuffle.
-    summed = pairs.groupBy("word", "context").agg(F.sum("n").alias("n"))
-    return summed.groupBy("word").agg(F.sum("n").alias("c"), F.array_sort(F.collect_list(F.struct("context", "n"))).alias("_l")).select(
-        "word", "c", F.col("_l.context").alias("contexts"), F.col("_l.n").alias("cs"))
+    pairs = docs.select("text", "held_out").mapInArrow(count, "context long, word long, n long, seen long")
+    return pairs.groupBy("context", "word").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
 
 def _draws(words: np.ndarray, context: np.ndarray, step: int) -> np.ndarray:
     """Uniform draws that depend on nothing but the word, its context and the step."""
     with np.errstate(over="ignore"):
-        return W.mix(W.mix(words + np.uint64(step * CONTEXTS) + context.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)) / 2.0**64
+        return W.mix(W.mix(_pair_keys(context, words) + np.uint64(step)) * np.uint64(0x9E3779B97F4A7C15)) / 2.0**64
 
 
 def _seat(customers: np.ndarray, new: np.ndarray, words: np.ndarray, context: np.ndarray, sweep: int) -> np.ndarray:
@@ -83,75 +87,69 @@ def _seat(customers: np.ndarray, new: np.ndarray, words: np.ndarray, context: np
     return tables
 
 
-class Sweep:
-    """Totals that one sweep leaves for the next: customers and tables per context, and those of the parent."""
-
-    def __init__(self, customers, tables, parent_tables: float, vocabulary: int):
-        self.customers, self.tables = np.array(customers, float), np.array(tables, float)
-        self.parent_customers, self.parent_tables, self.vocabulary = self.tables.sum(), parent_tables, vocabulary
-        self.back_off = (STRENGTH + DISCOUNT * self.tables) / (STRENGTH + self.customers)
-        self.unknown = (STRENGTH + DISCOUNT * parent_tables) / (STRENGTH + self.parent_customers) / (vocabulary + 1)
-
-
-def _resample(words, place, context, customers, sweeps: list[Sweep]):
-    """Replay the sweeps over some words; yields each one's tables and, once its totals are known, what it predicts."""
-    parent = np.full(len(words), sweeps[0].unknown)
-    for k, s in enumerate(sweeps):
-        new = (STRENGTH + DISCOUNT * s.tables[context]) * parent[place]
-        tables = _seat(customers, new, words[place], context, 2 * k)
-        below = np.bincount(place, tables, len(words))
-        uniform = np.full(len(words), (STRENGTH + DISCOUNT * s.parent_tables) / (s.vocabulary + 1))
-        top = _seat(below.astype(np.int64), uniform, words, np.zeros(len(words), np.int64), 2 * k + 1)
-        if k + 1 == len(sweeps):
-            yield tables, top, None, None
-            return
-        own = sweeps[k + 1]
-        parent = (below - DISCOUNT * top) / (STRENGTH + own.parent_customers) + own.unknown
-        chance = (customers - DISCOUNT * tables) / (STRENGTH + own.customers[context]) + own.back_off[context] * parent[place]
-        yield tables, top, parent, chance
-
-
-def _lists(batch: pa.RecordBatch):
-    contexts, counts = batch.column("contexts"), batch.column("cs")
-    place = np.repeat(np.arange(len(batch)), np.diff(contexts.offsets.to_numpy()))
-    return (batch.column("word").to_numpy().view(np.uint64), place, contexts.flatten().to_numpy().astype(np.int64),
-            counts.flatten().to_numpy(), contexts.offsets)
-
-
-def sample(counts: DataFrame, sweeps: int = SWEEPS) -> tuple[DataFrame, list[Sweep]]:
-    """At least two sweeps; the first one's predictions don't count.
-
-    ``counts`` with averaged probabilities: ``parent`` for any context, ``chances`` for those in ``contexts``."""
-    start = counts.select(F.explode(F.arrays_zip("contexts", "cs")).alias("x")).groupBy("x.contexts").agg(
-        F.sum("x.cs").alias("c"), F.count("*").alias("t")).collect()
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    for r in start:
-        customers[r.contexts], tables[r.contexts] = r.c, r.t
-    vocabulary = counts.count()
-    done = [Sweep(customers, tables, vocabulary, vocabulary)]
-
-    def totals(batches):
+def _seated(rows: DataFrame, step: int) -> DataFrame:
+    """``rows`` (context, word, customers, new, ...) and the ``tables`` that the customers take."""
+    def seat(batches):
         for batch in batches:
-            words, place, context, own, _ = _lists(batch)
-            *_, (seats, top, _, _) = _resample(words, place, context, own, done)
-            yield pa.record_batch([pa.array([np.bincount(context, seats, CONTEXTS).astype(float)]), pa.array([float(top.sum())])], ["tables", "top"])
+            words, context = (batch.column(c).to_numpy().view(np.uint64) for c in ("word", "context"))
+            tables = _seat(batch.column("customers").to_numpy(), batch.column("new").to_numpy(), words, context, step)
+            yield batch.append_column("tables", pa.array(tables.astype(np.int64)))
 
-    for _ in range(sweeps):
-        parts = counts.mapInArrow(totals, "tables array<double>, top double").agg(
-            *[F.sum(F.col("tables")[i]).alias(f"t{i}") for i in range(CONTEXTS)], F.sum("top").alias("top")).first()
-        done = [*done, Sweep(customers, [x or 0 for x in parts[:CONTEXTS]], parts.top or 0, vocabulary)]
-    final = done
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    return rows.mapInArrow(seat, f"{schema}, tables long")
 
-    def predict(batches):
-        for batch in batches:
-            words, place, context, own, offsets = _lists(batch)
-            kept = list(_resample(words, place, context, own, final))[1:-1]
-            parent, chance = (np.mean([k[i] for k in kept], axis=0) for i in (2, 3))
-            yield pa.RecordBatch.from_arrays([*batch.select(["word", "c", "contexts"]).columns, pa.array(parent, pa.float64()),
-                                              pa.ListArray.from_arrays(pa.array(offsets.to_numpy() - offsets[0].as_py(), pa.int32()), pa.array(chance, pa.float32()))],
-                                             ["word", "c", "contexts", "parent", "chances"])
 
-    return counts.mapInArrow(predict, "word long, c long, contexts array<int>, parent double, chances array<float>"), final
+def sample(counts: DataFrame, sweeps: int = SWEEPS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pairs, contexts and words with what the sweeps after the first leave; at least two sweeps.
+
+    Pairs: context, word, n, seen, seats (tables on average). Contexts: context,
+    customers, back_offs (per sweep). Words: word, c (occurrences), parents (per
+    sweep, the probability in any context).
+    """
+    def totals(key: str, customers: str) -> DataFrame:
+        return written(counts.groupBy(key).agg(F.sum("n").alias(customers), F.count_if(F.col("n") == 1).alias("single"),
+                                               F.count_if(F.col("n") > 0).alias("tables")), f"{key}-totals")
+
+    none = F.array().cast("array<double>")
+    contexts = totals("context", "customers").withColumn("back_offs", none)
+    words = totals("word", "c").withColumns({"below": F.col("tables"), "top": F.least("tables", F.lit(1)), "parents": none}).drop("tables")
+    vocabulary = words.where("c > 0").count()
+    pairs = counts.where("n > 1").select("context", "word", F.col("n").alias("customers"), "seen", F.lit(0).cast("long").alias("sum"))
+    back_off = (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("customers"))
+
+    def parent() -> tuple[Column, float]:
+        """A word's probability in any context, and the weight of a new table in the parent."""
+        t = words.agg(F.sum("below").alias("below"), F.sum("top").alias("top")).first()
+        new = (STRENGTH + DISCOUNT * (t.top or 0)) / (vocabulary + 1)
+        return (F.col("below") - DISCOUNT * F.col("top") + new) / (STRENGTH + (t.below or 0)), new
+
+    chance, new_top = parent()
+    for k in range(sweeps):
+        weighed = pairs.join(contexts.select("context", (STRENGTH + DISCOUNT * F.col("tables")).alias("_open")), "context").join(
+            words.select("word", chance.alias("_parent")), "word")
+        seated = _seated(weighed.select("context", "word", "customers", "seen", "sum", (F.col("_open") * F.col("_parent")).alias("new")), 2 * k)
+        pairs = written(seated.withColumn("sum", F.col("sum") + F.when(F.lit(k > 0), F.col("tables")).otherwise(0)).drop("new"), "seated-pairs")
+        sums = lambda key: pairs.groupBy(key).agg(F.sum("tables").alias("_more"))
+        tables = F.col("single") + F.coalesce("_more", F.lit(0))
+        contexts = contexts.drop("tables").join(sums("context"), "context", "left").withColumn("tables", tables).drop("_more")
+        below = words.drop("below", "top").join(sums("word"), "word", "left").withColumn("customers", tables).drop("_more")
+        top = _seated(below.withColumns({"context": F.lit(0).cast("long"), "new": F.lit(float(new_top))}), 2 * k + 1)
+        words = written(top.drop("context", "new").withColumnsRenamed({"customers": "below", "tables": "top"}), "words")
+        chance, new_top = parent()
+        if k:
+            contexts = contexts.withColumn("back_offs", F.array_append("back_offs", back_off))
+            words = words.withColumn("parents", F.array_append("parents", chance))
+        contexts = written(contexts, "contexts")
+    once = counts.where("n <= 1").select("context", "word", "n", "seen", F.col("n").cast("double").alias("seats"))
+    return (once.unionByName(pairs.select("context", "word", F.col("customers").alias("n"), "seen", (F.col("sum") / (sweeps - 1)).alias("seats"))),
+            contexts.select("context", "customers", "back_offs"), words.select("word", "c", "parents"))
+
+
+def pair_chances(pairs: DataFrame, contexts: DataFrame, words: DataFrame) -> DataFrame:
+    """context, word, seen, c and chance: the probability of each pair's word after its context."""
+    inherited = F.aggregate(F.zip_with("back_offs", "parents", lambda b, p: b * p), F.lit(0.0), lambda s, x: s + x) / F.size("parents")
+    own = (F.col("n") - DISCOUNT * F.col("seats")) / (STRENGTH + F.col("customers"))
+    return pairs.join(contexts, "context").join(words, "word").select("context", "word", "seen", "c", (own + inherited).alias("chance"))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -161,57 +159,49 @@ def score_texts(docs: DataFrame) -> DataFrame:
     probability under add-0.1 word frequencies, ``score`` that under the model. A
     null text is empty: its end is its only token.
     """
-    docs = docs.select("id", F.coalesce("text", F.lit("")).alias("text"), "held_out")
-    counts = written(word_counts(docs.where("NOT held_out")), "word-counts")
-    table, sweeps = sample(counts)
-    table = written(table, "word-chances")
-    total = int(sum(sweeps[0].customers))
-    floor = total + 0.1 * (sweeps[0].vocabulary + 1)
-    back_off, unknown = (np.mean([getattr(s, n) for s in sweeps[2:]], axis=0) for n in ("back_off", "unknown"))
-    frequent = table.where(F.col("c") * FREQUENT_WORDS >= total).orderBy(F.expr("word")).toArrow().combine_chunks()
-    known = np.sort(frequent["word"].to_numpy().view(np.uint64))
-    at = np.argsort(frequent["word"].to_numpy().view(np.uint64))
-    chances = frequent["parent"].to_numpy()[:, None] * back_off
-    lists = frequent["contexts"].combine_chunks() if len(frequent) else pa.array([], pa.list_(pa.int32()))
-    place = np.repeat(np.arange(len(frequent)), np.diff(lists.offsets.to_numpy()))
-    if len(frequent):
-        chances[place, lists.flatten().to_numpy()] = frequent["chances"].combine_chunks().flatten().to_numpy()
-    model = docs.sparkSession.sparkContext.broadcast(
-        (known, np.log10(chances)[at].astype(np.float32), np.log10((frequent["c"].to_numpy()[at] + 0.1) / floor)))
+    docs = docs.select("id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("held_out", F.lit(False)).alias("held_out"))
+    counts = written(pair_counts(docs), "pair-counts")
+    pairs, contexts, words = sample(counts)
+    sizes = words.agg(F.sum("c").alias("total"), F.count_if(F.col("c") > 0).alias("vocabulary")).first()
+    total, tokens = sizes.total or 0, counts.agg(F.sum("seen")).first()[0] or 0
+    table = written(pair_chances(pairs, contexts, words).select(
+        _pair_key().alias("pair"), "seen", (F.col("c") > 0).cast("int").alias("known"),
+        F.log10((F.col("c") + F.lit(0.1)) / F.lit(total + 0.1 * (sizes.vocabulary + 1))).alias("base"), F.log10("chance").alias("score")), "pair-chances")
+    is_frequent = F.col("seen") * FREQUENT_PAIRS >= tokens
+    frequent = table.where(is_frequent).toArrow().combine_chunks()
+    keys = frequent["pair"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    model = docs.sparkSession.sparkContext.broadcast((keys[order], *(frequent[c].to_numpy()[order] for c in ("known", "base", "score"))))
 
     def look_up(batches):
-        known, log_chance, log_base = model.value
+        keys, *values = model.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for first, texts in W.slices(batch.column(1), _TEXT_BYTES):
                 n, (doc, words, context) = len(texts), _tokens(texts)
-                place = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
-                here = known[place] == words if len(known) else np.zeros(len(words), bool)
-                sums = [np.bincount(doc[here], v, n).astype(float) for v in (log_base[place[here]], log_chance[place[here], context[here]])]
+                pair = _pair_keys(context, words)
+                place = np.minimum(np.searchsorted(keys, pair), max(0, len(keys) - 1))
+                here = keys[place] == pair if len(keys) else np.zeros(len(pair), bool)
+                known, base, score = (np.bincount(doc[here], v[place[here]], n) for v in values)
                 summary = pa.StructArray.from_arrays(
                     [batch.column(0).slice(first, n), batch.column(2).slice(first, n), pa.array(np.bincount(doc, minlength=n)),
-                     pa.array(np.bincount(doc[here], minlength=n)), *map(pa.array, sums)], ["id", "held_out", "n_tokens", "n_known", "base", "score"])
+                     pa.array(known.astype(np.int64)), pa.array(base.astype(float)), pa.array(score.astype(float))],
+                    ["id", "held_out", "n_tokens", "n_known", "base", "score"])
                 rest = ~here
                 # A text's own row has a key of its own too, lest they all meet in one partition.
-                keys = np.concatenate([W.mix(np.arange(row, row + n, dtype=np.uint64)), words[rest]]).view(np.int64)
+                own = W.mix(np.arange(row, row + n, dtype=np.uint64))
                 yield pa.record_batch([
-                    pa.array(np.concatenate([np.arange(row, row + n), row + doc[rest]])), pa.array(keys),
-                    pa.array(np.concatenate([np.full(n, -1), context[rest]]).astype(np.int32)),
+                    pa.array(np.concatenate([np.arange(row, row + n), row + doc[rest]])), pa.array(np.concatenate([own, pair[rest]]).view(np.int64)),
                     summary.take(pa.array(np.concatenate([np.arange(n), np.zeros(rest.sum(), np.int64)]), mask=np.arange(n + rest.sum()) >= n)),
-                ], ["row", "word", "context", "text"])
+                ], ["row", "pair", "text"])
                 row += n
 
     about = f"id {docs.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, base double, score double"
-    found = docs.select("id", "text", "held_out").mapInArrow(look_up, f"row long, word long, context int, text struct<{about.replace(' ', ':').replace(',:', ',')}>")
-    rare = table.where(F.col("c") * FREQUENT_WORDS < total)
-    back = F.element_at(F.array(*[F.lit(float(b)) for b in back_off]), F.col("context") + 1)
-    own = F.element_at("chances", F.nullif(F.array_position("contexts", F.col("context")), F.lit(0)).cast("int"))
-    token = F.col("context") >= 0
-    chance = F.coalesce(own.cast("double"), back * F.coalesce("parent", F.lit(float(unknown))))
-    scored = found.join(rare, "word", "left").groupBy("row").agg(
-        F.max("text").alias("t"), F.count_if(token & F.col("c").isNotNull()).alias("known"),
-        F.coalesce(F.sum(F.when(token, F.log10((F.coalesce("c", F.lit(0)) + F.lit(0.1)) / F.lit(float(floor))))), F.lit(0.0)).alias("base"),
-        F.coalesce(F.sum(F.when(token, F.log10(chance))), F.lit(0.0)).alias("score"))
+    found = docs.select("id", "text", "held_out").mapInArrow(look_up, f"row long, pair long, text struct<{about.replace(' ', ':').replace(',:', ',')}>")
+    token = F.col("text").isNull()
+    summed = lambda c: F.coalesce(F.sum(F.when(token, F.col(c))), F.lit(0)).alias(c)
+    scored = found.join(table.where(~is_frequent), "pair", "left").groupBy("row").agg(
+        F.max("text").alias("t"), summed("known"), summed("base"), summed("score"))
     return scored.select("t.id", "t.held_out", "t.n_tokens", (F.col("t.n_known") + F.col("known")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
                          (F.col("t.base") + F.col("base")).alias("base_score"), (F.col("t.score") + F.col("score")).alias("score"))
 

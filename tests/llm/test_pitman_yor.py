@@ -18,7 +18,7 @@ def _expected(rows):
 
 @pytest.mark.parametrize("frequent", [2, 100_000])
 def test_query_on_all_documents(spark, sf001, monkeypatch, frequent):
-    monkeypatch.setattr(M, "FREQUENT_WORDS", frequent)
+    monkeypatch.setattr(M, "FREQUENT_PAIRS", frequent)
     docs = spark.read.parquet(f"{sf001}/documents.parquet").collect()
     got = M.document_scores(spark, sf001).collect()
     held = {r.doc_id: r.held_out for r in got}
@@ -33,13 +33,18 @@ def test_query_on_all_documents(spark, sf001, monkeypatch, frequent):
 
 
 def test_probabilities_of_a_context_sum_to_one(spark):
-    docs = spark.createDataFrame([("a b a c a b d " * 9,), ("b b e",), ("",)], "text string")
-    table, sweeps = M.sample(M.word_counts(docs))
-    rows, kept = table.collect(), sweeps[2:]
-    for context in range(M.CONTEXTS):
-        back = sum(s.back_off[context] for s in kept) / len(kept)
-        chance = [dict(zip(r.contexts, r.chances)).get(context, back * r.parent) for r in rows]
-        assert 0.95 < sum(chance) + back * sum(s.unknown for s in kept) / len(kept) < 1.05
+    # One held-out word stands for all unknown ones.
+    rows = [("a b a c a b d " * 9, False), ("b b e", False), ("", False), ("new", True)]
+    pairs, contexts, words = M.sample(M.pair_counts(spark.createDataFrame(rows, "text string, held_out boolean")))
+    every = contexts.select("context").crossJoin(words.select("word")).join(pairs, ["context", "word"], "left").fillna(0)
+    sums = M.pair_chances(every, contexts, words).groupBy("context").sum("chance").collect()
+    assert len(sums) == 7 and all(r[1] == pytest.approx(1) for r in sums)
+
+
+def test_every_preceding_word_is_a_context_of_its_own(spark):
+    rows = [(i, f"u{i % 200} v{i % 200}", i >= 4000) for i in range(4200)] + [(5000 + i, f"u{i} v{(i + 1) % 200}", True) for i in range(200)]
+    got = {r.id: r.score for r in M.score_texts(spark.createDataFrame(rows, "id long, text string, held_out boolean")).collect()}
+    assert all(got[4000 + i] > got[5000 + i] + 2 for i in range(200))
 
 
 def test_odd_rows(spark):
