@@ -24,6 +24,10 @@ TRAINING_DOCUMENTS = 20_000
 #: Words and word beginnings that tell toxic documents apart; the model has no more weights.
 MAX_FEATURES = 4096
 MIN_TOXIC_DOCUMENTS = 5
+#: A feature multiplies the odds that a document is toxic by more than this.
+MIN_ODDS_RATIO = 3
+#: So many standard deviations more toxic documents hold it than if labels were dealt by chance.
+MIN_DEVIATIONS = 4
 #: As many documents of the usual toxic share are added to those seen with a feature.
 EVIDENCE_DOCUMENTS = 5
 #: Score of a sentence without any feature, as a logit: under one in a million, so that length alone condemns no text.
@@ -116,11 +120,13 @@ def _distinctive(rows: DataFrame) -> NoisyOr:
     if not totals[0] or totals[0] == totals[1]:
         return NoisyOr(np.zeros(0, np.uint64), np.zeros(0))
     rate = totals[0] / totals[1]
-    lift = F.col("toxic") - F.col("seen") * rate
+    # Both measures work at any share of toxic labels, also where most documents are toxic.
+    lift = (F.col("toxic") - F.col("seen") * rate) / F.sqrt(F.col("seen") * rate * (1 - rate))
+    raises_odds = F.col("toxic") * (1 - rate) > MIN_ODDS_RATIO * rate * (F.col("seen") - F.col("toxic"))
     found = rows.mapInArrow(seen, "feature long, toxic long, seen long").groupBy("feature").agg(
         F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen")).where(
-        (F.col("toxic") >= MIN_TOXIC_DOCUMENTS) & (F.col("toxic") > 3 * rate * F.col("seen"))).orderBy(
-        (lift / F.sqrt(F.col("seen") * rate)).desc(), "feature").limit(MAX_FEATURES).collect()
+        (F.col("toxic") >= MIN_TOXIC_DOCUMENTS) & (lift >= MIN_DEVIATIONS) & raises_odds).orderBy(
+        lift.desc(), "feature").limit(MAX_FEATURES).collect()
     feature, toxic, seen = np.array([tuple(r) for r in found], np.int64).reshape(-1, 3).T
     share = (toxic + EVIDENCE_DOCUMENTS * rate) / (seen + EVIDENCE_DOCUMENTS)
     feature = feature.astype(np.int64).view(np.uint64)

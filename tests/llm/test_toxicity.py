@@ -1,9 +1,11 @@
 """Toxicity scores on held-out documents."""
 
 import math
+import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from parvis.llm import toxicity
@@ -31,6 +33,19 @@ def test_offending_sentence_is_located(spark):
     assert scores[0] > 0.5 and all(0 <= s < 0.5 for s in scores[1:])
 
 
+@pytest.mark.parametrize("toxic_of_ten", [1, 5, 8])
+def test_any_share_of_toxic_labels_teaches(spark, toxic_of_ten):
+    # Made-up rows: "blorf" stands for an insult among random words.
+    rnd = random.Random(5)
+    plain = lambda: " ".join(f"{chr(97 + rnd.randrange(26))}{rnd.randrange(300)}z".translate(str.maketrans("0123456789", "klmnopqrst")) for _ in range(12))
+    rows = [(i, f"{plain()}. " + ("You blorf! " if i % 10 < toxic_of_ten else "") + plain(), int(i % 10 < toxic_of_ten)) for i in range(1500)]
+    model = toxicity.train(spark.createDataFrame([r[:2] for r in rows], "id long, text string"),
+                           spark.createDataFrame([(r[0], r[2]) for r in rows], "id long, toxic int"))
+    unseen = [plain() for _ in range(200)]
+    assert (model.scores(pa.array([f"{t}. A blorf." for t in unseen])) > 0.5).all()
+    assert (model.scores(pa.array(unseen)) < 0.5).mean() > 0.95
+
+
 def test_scores_are_the_noisy_or_of_sentences():
     model = toxicity.NoisyOr(np.sort(np.array([toxicity.W.hash_of("bad"), toxicity.W.hash_of("awful")], np.uint64)), np.array([14.0, 14.0]))
     p = lambda n: 1 / (1 + math.exp(14 - 14 * n))
