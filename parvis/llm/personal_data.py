@@ -95,7 +95,7 @@ def reliable_patterns(edges: DataFrame, uses: DataFrame, rounds: int = ROUNDS) -
     """Patterns that mostly precede identifiers: ``pattern`` and its ``reliability``.
 
     ``edges``: pattern, text, seed (whether the format is known), n; ``uses``:
-    pattern, uses (how often the word occurs where there are mentions).
+    pattern, uses (how often the word occurs in all documents).
     """
     scored = edges.withColumn("likely", F.col("seed").cast("double"))
     for _ in range(rounds):
@@ -118,10 +118,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
     mentions = written(_mentions(docs), "personal-data")
     flat = mentions.select(F.explode(F.concat("base", "other")).alias("m")).where("m.pattern != ''")
     edges = written(flat.groupBy("m.pattern", "m.text", (F.col("m.kind") != OTHER).alias("seed")).agg(F.count("*").alias("n")), "patterns")
-    # How often each word occurs at all, in the documents with something like an identifier.
-    words = docs.where(F.col("text").rlike("[0-9]{2}|@")).select(F.explode(F.split(F.lower("text"), r"\s+")).alias("pattern"))
+    # How often each word occurs at all, also in documents without anything like an identifier.
+    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("pattern"))
     uses = written(words.groupBy("pattern").agg(F.count("*").alias("uses")).join(
-        edges.select("pattern").distinct(), "pattern", "left_semi"), "pattern-uses")
+        edges.where("seed").select("pattern").distinct(), "pattern", "left_semi"), "pattern-uses")
     good = reliable_patterns(edges, uses)
     added = mentions.select("key", F.explode("other").alias("m")).join(
         good.select(F.col("pattern").alias("_p")), F.col("m.pattern") == F.col("_p")).groupBy("key").agg(

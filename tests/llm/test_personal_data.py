@@ -42,6 +42,13 @@ def test_patterns_discover_other_identifiers(spark):
         "id = 20").first().found[0].text == "AB1234567"
 
 
+def test_uses_in_plain_documents_count_against_a_pattern(spark):
+    rows = [(i, f"write to person{i}@example.org today") for i in range(8)] + [(20, "up to 1234567 people")]
+    plain = [(100 + i, "from here to there") for i in range(40)]
+    found = lambda docs: P.personal_data(spark.createDataFrame(docs, "id long, text string")).where("id = 20").first().found
+    assert [x.text for x in found(rows)] == ["1234567"] and found(rows + plain) == []
+
+
 def test_query_covers_every_document(spark, sf0001):
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
     rows = P.document_personal_data(spark, sf0001).collect()
