@@ -20,8 +20,8 @@ def category_training_set(shows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(categorised shows, shows to classify): text = title + description; label = canonical category."""
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("description", F.lit("")))
     cat = F.trim("category")
-    base = shows.select("id", F.col("category").alias("raw_category"), text.alias("text"),
-                        F.when(cat.isin(*CATEGORIES), cat).alias("label_text"))
+    base = shows.withColumns({"raw_category": F.col("category"), "text": text,
+                              "label_text": F.when(cat.isin(*CATEGORIES), cat)})
     return base.where(F.col("label_text").isNotNull()), base.where(F.col("label_text").isNull())
 
 
@@ -37,15 +37,17 @@ def category_pipeline() -> Pipeline:
 
 
 def show_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For Silver shows whose category is unknown, empty or null: the predicted canonical category.
+    """For shows that any snapshot lists with an unknown, empty or null category: the predicted canonical category.
 
-    The model learns from the categorised Silver shows of the same snapshot;
-    training and scoring are distributed Spark ML stages.
+    The model learns from the categorised rows of all snapshots. A show is
+    classified once, by its newest row without a canonical category. Training
+    and scoring are distributed Spark ML stages.
     """
-    shows = layers.latest_show_records(spark, data_dir).where(F.col("id").isNotNull())
-    shows = shows.groupBy("id").agg(F.min(F.struct("title", "description", "category")).alias("_s")).select(
-        "id", "_s.title", "_s.description", "_s.category")
-    train, todo = category_training_set(shows)
+    shows = layers.show_records(spark, data_dir)
+    train, _ = category_training_set(shows)
+    _, rows = category_training_set(shows.where(F.col("id").isNotNull()))
+    todo = rows.groupBy("id").agg(F.max(F.struct("snapshot_date", "ingested_at", "text", "raw_category")).alias("_s")).select(
+        "id", "_s.raw_category", "_s.text")
     model = category_pipeline().fit(train)
     labels = model.stages[0].labels
     scored = model.transform(todo.withColumn("label_text", F.lit(labels[0])))
