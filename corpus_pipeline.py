@@ -23,14 +23,17 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near copies.
+    """One row of each group of near copies: that with the least id, or any if none has an id.
 
-    Rows that share an id stay or go together; rows without an id stay only if
-    no row of their group has one.
+    Ids may be missing or repeat, so each row gets a key of its own. The keys are
+    written with the rows, since they could change if the rows were read anew.
     """
-    dropped = simhash.near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_id")).distinct()
-    return docs.join(dropped.hint("merge"), docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+    keyed = written(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    # Rows without an id come last in this order.
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    dropped = simhash.near_duplicates(keyed.select(order.alias("doc_id"), "text")).where(
+        "doc_id.row != component_id.row").select(F.col("doc_id.row").alias("_dropped"))
+    return keyed.join(dropped.hint("merge"), F.col("_row") == F.col("_dropped"), "left_anti").select(docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
