@@ -89,20 +89,20 @@ def truth_sql(v: str) -> str:
     )
 
 
-def normalize_parkings(features: DataFrame) -> DataFrame:
-    """One Bronze parking per feature, with a positional id per document."""
+def normalize_parkings(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One Bronze parking per feature, with a positional id per document; ``keep`` columns ride along."""
     parsed = features.selectExpr(
-        "source_file", "position", "geometry.coordinates AS _xy",
+        *keep, "source_file", "position", "geometry.coordinates AS _xy",
         "try_variant_get(try_parse_json(properties), '$', 'map<string,variant>') AS _p",
     )
     picks = [("name", NAME_KEYS), ("address", ADDRESS_KEYS), ("capacity", CAPACITY_KEYS), ("pmr", PMR_KEYS),
              ("rate", RATE_KEYS), ("open", OPEN_24H_KEYS), ("operator", OPERATOR_KEYS), ("charging", CHARGING_KEYS)]
     # Each pick is its own column, so the typed conversions below refer to it
     # instead of repeating the lookup wherever they test its kind.
-    picked = parsed.selectExpr("source_file", "position", "_xy",
+    picked = parsed.selectExpr(*keep, "source_file", "position", "_xy",
                                *[f"{first_present_sql('_p', keys)} AS _{name}" for name, keys in picks])
     return picked.selectExpr(
-        "source_file",
+        *keep, "source_file",
         "format_string('parking_%02d', position + 1) AS id",
         f"coalesce({text_sql('_name')}, '') AS name",
         f"coalesce({text_sql('_address')}, '') AS address",

@@ -85,10 +85,10 @@ def parsed_stop_rows(raw: DataFrame, box=CITY_BOX) -> DataFrame:
     return with_coords.withColumn("stage", stage)
 
 
-def normalize_bus_stops(parsed: DataFrame) -> DataFrame:
-    """Bronze bus stops from the kept stop rows."""
+def normalize_bus_stops(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bronze bus stops from the kept stop rows; ``keep`` columns ride along."""
     return parsed.where(F.col("stage") == "kept").select(
-        "archive_id",
+        *keep, "archive_id",
         F.concat(F.lit("bus_"), F.coalesce("stop_id", F.lit(""))).alias("id"),
         strip_unicode(F.coalesce("stop_name", F.lit(""))).alias("name"),
         "lat", "lon",
