@@ -6,10 +6,14 @@ DataFrame; nothing is written until a sink is called.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parvis.functions.geo import CITY_BOX
 from parvis.operators import cleaning
+from parvis.session import MissingInputError
 from parvis.sources import bikes, geojson, gtfs, osm, tables
 
 
@@ -113,17 +117,26 @@ def silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def written_bronze(spark: SparkSession, bronze_root: str, source: str) -> DataFrame:
-    """Rows of a source's newest written Bronze snapshot; fails naming the source when there is none."""
-    return tables.read_latest_bronze(spark, bronze_root, source, BRONZE_SCHEMAS[source])
+def written_bronze(spark: SparkSession, bronze_root: str, source: str, day: dt.date | None = None) -> DataFrame:
+    """Rows of a source's newest written Bronze snapshot; fails naming the source when there is none.
+
+    With a ``day``, the rows of that day's snapshot, or none if nothing was written for it.
+    """
+    if day is None:
+        return tables.read_latest_bronze(spark, bronze_root, source, BRONZE_SCHEMAS[source])
+    try:
+        return tables.read_bronze(spark, bronze_root, source, BRONZE_SCHEMAS[source]).where(F.col("snapshot_date") == F.lit(day))
+    except MissingInputError:
+        return spark.createDataFrame([], BRONZE_SCHEMAS[source])
 
 
-def silver_from_bronze(spark: SparkSession, bronze_root: str, box=CITY_BOX) -> dict[str, DataFrame]:
-    """The five Silver tables cleaned from the newest written Bronze snapshots."""
+def silver_from_bronze(spark: SparkSession, bronze_root: str, box=CITY_BOX, day: dt.date | None = None) -> dict[str, DataFrame]:
+    """The five Silver tables cleaned from the newest written Bronze snapshots, or from those of one ``day``."""
+    bronze = lambda source: written_bronze(spark, bronze_root, source, day)
     return {
-        "events": cleaning.clean_shows(written_bronze(spark, bronze_root, SHOWS_SOURCE)),
-        "venues": cleaning.clean_venues(written_bronze(spark, bronze_root, VENUES_SOURCE), box=box),
-        "parkings": cleaning.clean_parkings(written_bronze(spark, bronze_root, PARKINGS_SOURCE), box=box),
-        "bike_stations": cleaning.clean_bike_stations(written_bronze(spark, bronze_root, BIKES_SOURCE), box=box),
-        "bus_stops": cleaning.clean_bus_stops(written_bronze(spark, bronze_root, BUS_SOURCE), box=box),
+        "events": cleaning.clean_shows(bronze(SHOWS_SOURCE)),
+        "venues": cleaning.clean_venues(bronze(VENUES_SOURCE), box=box),
+        "parkings": cleaning.clean_parkings(bronze(PARKINGS_SOURCE), box=box),
+        "bike_stations": cleaning.clean_bike_stations(bronze(BIKES_SOURCE), box=box),
+        "bus_stops": cleaning.clean_bus_stops(bronze(BUS_SOURCE), box=box),
     }

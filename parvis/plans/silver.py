@@ -49,13 +49,13 @@ def rejected_shows(latest: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select("_raw.*", "reason")
 
 
-def run_clean(spark: SparkSession, bronze_root: str, silver_root: str, box=CITY_BOX) -> dict[str, int]:
-    """Clean the newest written Bronze snapshots into the five Silver tables, replacing previous ones.
+def run_clean(spark: SparkSession, bronze_root: str, silver_root: str, box=CITY_BOX, day=None) -> dict[str, int]:
+    """Clean the newest written Bronze snapshots, or those of one ``day``, into the five Silver tables, replacing previous ones.
 
     Returns rows written per table.
     """
     root = silver_root.rstrip("/")
-    cleaned = layers.silver_from_bronze(spark, bronze_root, box)
+    cleaned = layers.silver_from_bronze(spark, bronze_root, box, day)
     return {name: storage.write_layer(df, f"{root}/{name}") for name, df in cleaned.items()}
 
 

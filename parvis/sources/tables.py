@@ -49,12 +49,12 @@ def latest_slice(df: DataFrame, column: str, source: str) -> DataFrame:
     return df.where(F.col(column) == F.lit(latest_value(df, column, source)))
 
 
-def read_latest_bronze(spark: SparkSession, root: str, source: str, schema: str | None = None) -> DataFrame:
-    """Rows of the newest dated partition of a Bronze source written by ``write_snapshot``.
+def read_bronze(spark: SparkSession, root: str, source: str, schema: str | None = None) -> DataFrame:
+    """All dated partitions of a Bronze source written by ``write_snapshot``.
 
     The partition column ``snapshot_date`` is discovered from the folder names,
-    so filtering on its greatest value prunes every other day's files unread.
-    Fails naming the source when nothing has been written.
+    so filtering on it prunes every other day's files unread. Fails naming the
+    source when nothing has been written.
     """
     path = f"{root.rstrip('/')}/{source}"
     try:
@@ -64,4 +64,9 @@ def read_latest_bronze(spark: SparkSession, root: str, source: str, schema: str
         raise MissingInputError(source, f"no Bronze snapshot under {path}") from exc
     if "snapshot_date" not in df.columns:
         raise MissingInputError(source, f"no dated snapshot under {path}")
-    return latest_slice(df, "snapshot_date", source)
+    return df
+
+
+def read_latest_bronze(spark: SparkSession, root: str, source: str, schema: str | None = None) -> DataFrame:
+    """Rows of the newest dated partition of a Bronze source; fails naming the source when there is none."""
+    return latest_slice(read_bronze(spark, root, source, schema), "snapshot_date", source)
