@@ -175,6 +175,13 @@ def clean_venues(df: DataFrame, keep: Sequence[str] = (), box=CITY_BOX) -> DataF
     return dedup_by_key(kept, keep + ["id"], keep + VENUE_COLUMNS)
 
 
+def venue_positions(df: DataFrame, box=CITY_BOX) -> DataFrame:
+    """id, lat, lon of every venue that cleaning keeps; of several positions the least latitude, then longitude."""
+    kept = _located_filter(df.select(
+        "id", "name", F.col("lat").try_cast("double").alias("lat"), F.col("lon").try_cast("double").alias("lon")), box)
+    return kept.groupBy("id").agg(F.min(F.struct("lat", "lon")).alias("at")).select("id", "at.lat", "at.lon")
+
+
 def clean_parkings(df: DataFrame, keep: Sequence[str] = (), box=CITY_BOX) -> DataFrame:
     """Silver parkings keyed by (source_file, id); the rate may arrive under either name."""
     keep = list(keep)

@@ -111,6 +111,20 @@ def _clock_minutes(col: str) -> F.Column:
     return F.substring(col, 1, 2).cast("int") * 60 + F.substring(col, 4, 2).cast("int")
 
 
+def performances(shows: DataFrame) -> DataFrame:
+    """venue_id, day, id, category, start and end of every show on every day it runs, in minutes after midnight.
+
+    Shows without a venue, a valid start time or a duration have none. An end may lie past midnight.
+    """
+    days = programme_days(shows).where(
+        F.col("venue_id").isNotNull() & (F.col("venue_id") != "")
+        & F.coalesce(F.col("time_start").rlike(CLOCK_TIME), F.lit(False))
+        & (F.col("duration_minutes") > 0)
+    )
+    start = _clock_minutes("time_start").cast("long")
+    return days.select("venue_id", "day", "id", "category", start.alias("start"), (start + F.col("duration_minutes")).alias("end"))
+
+
 def venue_schedule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of shows at one venue on one day whose performances share minutes.
 
@@ -119,16 +133,7 @@ def venue_schedule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     overlap begins, so it appears once. Candidate pairs are limited to
     performances sharing a slot, never all pairs of a busy venue's day.
     """
-    days = programme_days(layers.silver_shows(spark, data_dir)).where(
-        F.col("venue_id").isNotNull() & (F.col("venue_id") != "")
-        & F.coalesce(F.col("time_start").rlike(CLOCK_TIME), F.lit(False))
-        & (F.col("duration_minutes") > 0)
-    )
-    perf = days.select(
-        "venue_id", "day", "id",
-        _clock_minutes("time_start").cast("long").alias("start"),
-        (_clock_minutes("time_start").cast("long") + F.col("duration_minutes")).alias("end"),
-    )
+    perf = performances(layers.silver_shows(spark, data_dir)).drop("category")
     slot = OVERLAP_SLOT_MINUTES
     # Overlaps begin where the later performance starts, so no slot after midnight is needed.
     slotted = perf.withColumn(
