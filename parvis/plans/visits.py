@@ -1,11 +1,11 @@
-"""What a visitor can do after a show: the next show within walking distance."""
+"""Walks between shows and venues: the next show in reach, and the shortest routes to all venues."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parvis.operators import cleaning, proximity
+from parvis.operators import cleaning, proximity, routes
 from parvis.plans import layers
 from parvis.plans.programme import performances
 from parvis.session import cut_lineage
@@ -70,3 +70,21 @@ def next_shows(shows: DataFrame, venues: DataFrame) -> DataFrame:
 def next_show_on_foot(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each performance the next show that its visitors can reach on foot the same day."""
     return next_shows(*located_performances(spark, data_dir))
+
+
+def busiest_venue(spark: SparkSession, data_dir: str, venues: DataFrame) -> str | None:
+    """The venue of the most current shows; of several the least id."""
+    named = cleaning.valid_shows(layers.latest_show_records(spark, data_dir)).select("id", "venue_id").join(
+        venues.select(F.col("id").alias("venue_id")), "venue_id", "left_semi")
+    busiest = named.groupBy("venue_id").agg(F.countDistinct("id").alias("shows")).orderBy(F.desc("shows"), "venue_id").first()
+    return busiest and busiest["venue_id"]
+
+
+def venue_walk_routes(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+    """Shortest walks from the busiest venue, or from ``start``, to all others, in legs of at most 500 metres between venues."""
+    venues = cut_lineage(cleaning.venue_positions(layers.bronze_venues(spark, data_dir)))
+    legs = proximity.radius_pairs(venues, venues).where("left_id != right_id").select(
+        F.col("left_id").alias("src"), F.col("right_id").alias("dst"), F.col("distance_m").alias("length"))
+    found = routes.shortest_routes(venues.select(F.col("id").alias("node")), legs, start or busiest_venue(spark, data_dir, venues) or "")
+    return found.select(F.col("node").alias("venue_id"), F.col("distance").alias("distance_m"),
+                        (F.col("distance") / WALKING_SPEED).alias("walk_minutes"), F.col("previous").alias("previous_id"))

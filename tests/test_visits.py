@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import os
 from collections import defaultdict
@@ -56,3 +57,25 @@ def test_far_and_late_shows(spark):
     got = {r.show_id: (r.next_id, r.next_start) for r in visits.next_shows(shows, venues).collect()}
     # A walk of 111 m takes over a minute, and one of 40 km over eight hours.
     assert got == {"1": ("2", "11:00"), "3": ("5", "15:01"), "2": ("4", "15:02"), "4": (None, None), "5": (None, None), "6": (None, None)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_walk_routes_equal_dijkstra(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    _, venues = visits.located_performances(spark, data)
+    at = {v.id: (v.lat, v.lon) for v in venues.collect()}
+    start = visits.busiest_venue(spark, data, venues)
+    done, queue = {}, [(0.0, start)]
+    while queue:
+        far, v = heapq.heappop(queue)
+        if v not in done:
+            done[v] = far
+            for u in at:
+                if u != v and metres(at[v], at[u]) <= 500:
+                    heapq.heappush(queue, (far + metres(at[v], at[u]), u))
+    got = {r.venue_id: r for r in visits.venue_walk_routes(spark, data).collect()}
+    assert got.keys() == at.keys() and got[start].previous_id is None
+    for v, r in got.items():
+        assert r.distance_m == (pytest.approx(done[v]) if v in done else None)
+        if v in done and v != start:
+            assert r.distance_m == pytest.approx(got[r.previous_id].distance_m + metres(at[v], at[r.previous_id]))
