@@ -15,6 +15,8 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words that one worker remembers: about 250 MB.
@@ -63,6 +65,9 @@ class WordEncoder:
         known.update(zip(wanted, self._encoded(wanted)))
         known.update({w: known[a] + known[b] for w, (a, b) in split.items()})
 
+    def special_tokens(self) -> list[str]:
+        return [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         split = [self._split(t) for t in texts]
@@ -84,6 +89,17 @@ def encoder(file: str, spaces_count: bool) -> WordEncoder:
     return _encoders[key]
 
 
+def fold_case(encoder: WordEncoder, texts: pa.Array) -> pa.Array:
+    """``texts`` with A-Z as a-z if that leaves their ids as they are, so that fewer distinct words are looked up."""
+    if encoder.encode(list(string.ascii_uppercase)) != encoder.encode(list(string.ascii_lowercase)):
+        return texts
+    # Some small letters join an accent after them to one sign whose capital doesn't exist.
+    small = pc.if_else(pc.match_substring_regex(texts, r"[\x{300}-\x{36f}]"), texts, pc.ascii_lower(texts))
+    for special in encoder.special_tokens():  # their own strings keep their case
+        small = pc.if_else(pc.match_substring(small, special.lower()), texts, small)
+    return small
+
+
 def tokenizer_digest(file: str) -> str:
     """Names a tokenizer's version by the content of its file."""
     return hashlib.sha256(file.encode()).hexdigest()

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,3 +37,13 @@ def test_same_ids_as_the_library(name, spaces, monkeypatch):
 @given(texts=st.lists(st.text(), max_size=3))
 def test_same_ids_for_any_text(name, spaces, texts):
     _same(name, spaces, texts)
+
+
+@pytest.mark.parametrize("name,spaces", FILES)
+def test_folding_case_keeps_the_ids(name, spaces):
+    rnd = random.Random(8)
+    texts = ["".join(rnd.choices(PARTS + ["The", "AND"], k=rnd.randrange(12))) for _ in range(2000)]
+    e = encoding.encoder(encoding.read_tokenizer(name), spaces)
+    ids = lambda texts: [x.ids for x in e._tokenizer.encode_batch(texts, add_special_tokens=False)]
+    folded = encoding.fold_case(e, pa.array(texts)).to_pylist()
+    assert ids(folded) == ids(texts) and (folded != texts) == (name == "word_bpe_49k.json")
