@@ -1,11 +1,12 @@
 """Personal data in texts: known formats, and identifiers that stand where those stand.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their format.
-They seed a bootstrapped search for identifiers of other formats: the word before
-an identifier is a pattern, and patterns and identifiers form a graph. A pattern
+With long hexadecimal keys they seed a bootstrapped search for identifiers of other
+formats: the word before an identifier, with few signs between, is a pattern, and
+patterns and identifiers form a graph. A pattern
 is as reliable as the share of its uses that a likely identifier follows, an
 identifier as likely as its patterns make it; both are scored in turn over all
-documents. Numbers behind reliable patterns ("Passport: 12 345 678") are found too.
+documents. Numbers and keys behind reliable patterns ("Passport: 12 345 678") are found too.
 
 Everything is Spark SQL functions. Spark has no function for the places of
 matches, so they come from the lengths of the text between them. The expressions
@@ -26,8 +27,12 @@ FORMATS = {
     "card": (r"[0-9](?:[\x20-]?[0-9]){15}", r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": (r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-#: What may be an identifier of another format: up to four letters and six digits or more, in groups.
-CANDIDATE = r"(?<![0-9A-Za-z])[A-Za-z]{0,4}+[0-9]++(?:[\x20./-]?[0-9]++)*+"
+#: What may be an identifier of another format, with six digits or more: up to four letters and groups of digits, or letters and digits in any order.
+CANDIDATE = r"(?<![0-9A-Za-z])(?:[A-Za-z]{0,4}+[0-9]++(?:[\x20./-]?[0-9]++)*+(?![0-9A-Za-z])|[0-9A-Za-z]{16,}+|[A-Za-z]{0,4}+[0-9]++(?:[\x20./-]?[0-9]++)*+)"
+#: Of these, keys are seeds too.
+KEY = "^[0-9A-Fa-f]{32,}$"
+#: The word before an identifier.
+BEFORE = r"(\p{L}+)[^\p{L}\p{N}]{0,5}$"
 OTHER = "identifier"
 ROUNDS = 3
 RELIABLE = 0.5
@@ -65,13 +70,22 @@ def _matches(text: Column, kind: str, needs: str, pattern: str) -> Column:
         F.transform(F.split(text, pattern, -1), F.length).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<kind:string,start:int,end:int,text:string>>").alias("out"))
 
+    # Lists are built in blocks, since adding to a list copies it.
+    block = 256
+
     def step(s: Column, x: Column) -> Column:
         at = s["at"] + x["gap"]
         end = at + F.length(x["match"])
         return F.struct(end.alias("at"), F.concat(s["out"], F.array(F.struct(
             F.lit(kind).alias("kind"), at.alias("start"), end.alias("end"), x["match"].alias("text")))).alias("out"))
 
-    spans = F.aggregate(F.filter(found, lambda x: x["match"].isNotNull()), start, step, lambda s: s["out"])
+    def add(s: Column, part: Column) -> Column:
+        return F.aggregate(part, F.struct(s["at"].alias("at"), start["out"].alias("out")), step,
+                           lambda t: F.struct(t["at"].alias("at"), F.concat(s["out"], t["out"]).alias("out")))
+
+    # An array of the one list names it, so that it is made once and not for every block.
+    spans = F.transform(F.array(F.filter(found, lambda x: x["match"].isNotNull())), lambda all: F.aggregate(
+        F.sequence(F.lit(1), F.size(all) + 1, F.lit(block)), start, lambda s, i: add(s, F.slice(all, i, block)), lambda s: s["out"]))[0]
     return F.when(text.rlike(needs), F.filter(spans, lambda x: _valid(kind, x["text"]))).otherwise(start["out"])
 
 
@@ -86,7 +100,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
     def before(x: Column) -> Column:
         left = F.substring(F.col("text"), F.greatest(x["start"] - 39, F.lit(1)), F.least(x["start"], F.lit(40)))
         return F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"), x["text"].alias("text"),
-                        F.lower(F.regexp_extract(left, r"(\S+)\s*$", 1)).alias("pattern"))
+                        F.lower(F.regexp_extract(left, BEFORE, 1)).alias("pattern"))
 
     return d.select("id", "key", F.transform("base", before).alias("base"), F.transform(free, before).alias("other"))
 
@@ -117,11 +131,13 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """
     mentions = written(_mentions(docs), "personal-data")
     flat = mentions.select(F.explode(F.concat("base", "other")).alias("m")).where("m.pattern != ''")
-    edges = written(flat.groupBy("m.pattern", "m.text", (F.col("m.kind") != OTHER).alias("seed")).agg(F.count("*").alias("n")), "patterns")
-    # How often each word occurs at all, also in documents without anything like an identifier.
-    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("pattern"))
-    uses = written(words.groupBy("pattern").agg(F.count("*").alias("uses")).join(
-        edges.where("seed").select("pattern").distinct(), "pattern", "left_semi"), "pattern-uses")
+    seed = (F.col("m.kind") != OTHER) | F.col("m.text").rlike(KEY)
+    edges = written(flat.groupBy("m.pattern", "m.text", seed.alias("seed")).agg(F.count("*").alias("n")), "patterns")
+    # How often each word occurs at all, also in documents without anything like an identifier. They are counted
+    # and written before the join, which Spark would otherwise do first, for every single word.
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("pattern"))
+    uses = written(words.groupBy("pattern").agg(F.count("*").alias("uses")), "word-uses").join(
+        edges.where("seed").select("pattern").distinct(), "pattern", "left_semi")
     good = reliable_patterns(edges, uses)
     added = mentions.select("key", F.explode("other").alias("m")).join(
         good.select(F.col("pattern").alias("_p")), F.col("m.pattern") == F.col("_p")).groupBy("key").agg(

@@ -42,6 +42,20 @@ def test_patterns_discover_other_identifiers(spark):
         "id = 20").first().found[0].text == "AB1234567"
 
 
+def test_keys_reveal_where_others_stand(spark):
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(9)]
+    rows = [(i, f'some text {i} token = "{k}" and more') for i, k in enumerate(keys)]
+    rows += [(20, 'other text TOKEN = "Zk93hs72Lw5510xQv8" here'), (21, "Zk93hs72Lw5510xQv8 without a context"), (22, "no token here")]
+    got = {r.id: [x.text for x in r.found] for r in P.personal_data(spark.createDataFrame(rows, "id long, text string")).collect()}
+    assert got == {i: [k] for i, k in enumerate(keys)} | {20: ["Zk93hs72Lw5510xQv8"], 21: [], 22: []}
+
+
+def test_texts_with_many_matches(spark):
+    text = " ".join(f"person{i}@example.org" for i in range(12_000))
+    row = P.personal_data(spark.createDataFrame([(1, text)], "id long, text string")).first()
+    assert [tuple(x)[:3] for x in row.base] == _expected(text)
+
+
 def test_uses_in_plain_documents_count_against_a_pattern(spark):
     rows = [(i, f"write to person{i}@example.org today") for i in range(8)] + [(20, "up to 1234567 people")]
     plain = [(100 + i, "from here to there") for i in range(40)]
