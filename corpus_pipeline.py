@@ -9,7 +9,7 @@ sort-merge joins at every size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parvis.llm import decontaminate, mixing, simhash, token_archive, toxicity
@@ -22,37 +22,53 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return docs.where(score("text") < 0.5)
 
 
+def _beside(docs: DataFrame, **columns: Column) -> DataFrame:
+    """``docs`` as one column ``doc`` and further columns, whose names can't clash with its own."""
+    return docs.select(F.struct("*").alias("doc"), *[c.alias(name) for name, c in columns.items()])
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near copies: that with the least id, or any if none has an id.
 
     Ids may be missing or repeat, so each row gets a key of its own. The keys are
     written with the rows, since they could change if the rows were read anew.
     """
-    keyed = written(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    keyed = written(_beside(docs, row=F.monotonically_increasing_id()), "keyed-documents")
     # Rows without an id come last in this order.
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
-    dropped = simhash.near_duplicates(keyed.select(order.alias("doc_id"), "text")).where(
-        "doc_id.row != component_id.row").select(F.col("doc_id.row").alias("_dropped"))
-    return keyed.join(dropped.hint("merge"), F.col("_row") == F.col("_dropped"), "left_anti").select(docs.columns)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    dropped = simhash.near_duplicates(keyed.select(order.alias("doc_id"), F.col("doc.text").alias("text"))).where(
+        "doc_id.row != component_id.row").select(F.col("doc_id.row").alias("row"))
+    return keyed.join(dropped.hint("merge"), "row", "left_anti").select("doc.*")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no passage with the benchmark."""
-    leaks = decontaminate.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select(F.col("doc_id").alias("_id")).hint("merge"), docs["doc_id"] == F.col("_id"), "left_anti")
+    """Documents that share no passage with the benchmark.
+
+    Only the text decides, so texts are told apart by their hash. Rows without an
+    id are searched like any other, and so are benchmark items without one.
+    """
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").select(F.xxhash64("text").alias("item_id"), "text")
+    leaks = decontaminate.contamination(docs.select(F.xxhash64("text").alias("doc_id"), "text"), items)
+    return _beside(docs, leak=F.xxhash64("text")).join(
+        leaks.select(F.col("doc_id").alias("leak")).hint("merge"), "leak", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a mix at the sources' target weights takes, repeated for each epoch over them."""
-    sizes = docs.select(F.col("doc_id").alias("id"), "source", mixing.word_count("text").alias("size"))
+    """The documents that a mix at the sources' target weights takes, repeated for each epoch over them.
+
+    Rows are drawn by their id and text, so only rows alike in both are drawn together.
+    """
+    draw = F.xxhash64("doc_id", "text")
+    sizes = docs.select(F.col("doc_id").alias("id"), "source", mixing.word_count("text").alias("size"), draw.alias("draw"))
     judged = mixing.with_quality(sizes, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    sized = written(judged.withColumn("key", mixing.sampling_key(F.col("id"), F.col("quality"))), "mix-sizes")
-    per_source = mixing.plan(sized).withColumnRenamed("source", "_source")
-    keys = sized.groupBy(F.col("id").alias("_id")).agg(F.min("key").alias("_key")).hint("merge")
-    taken = docs.join(per_source, docs["source"].eqNullSafe(F.col("_source"))).join(
-        keys, docs["doc_id"].eqNullSafe(F.col("_id")))
-    copies = mixing.copies(docs["doc_id"], F.col("_key"))
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*[docs[c] for c in docs.columns])
+    sized = written(judged.select(
+        F.col("draw").alias("id"), "source", "size", mixing.sampling_key(F.col("draw"), F.col("quality")).alias("key")), "mix-sizes")
+    # Once written, its size is known: a row per source, so most often small enough to send to every task.
+    per_source = written(mixing.plan(sized).withColumnRenamed("source", "planned"), "mix-plan")
+    keys = sized.groupBy(F.col("id").alias("draw")).agg(F.min("key").alias("key")).hint("merge")
+    taken = _beside(docs, draw=draw).join(keys, "draw").join(per_source, F.col("doc.source").eqNullSafe(F.col("planned")))
+    copies = mixing.copies(F.col("draw"), F.col("key"))
+    return taken.select("doc", F.explode(F.array_repeat(F.lit(0), copies))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
