@@ -22,6 +22,14 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return docs.where(score("text") < 0.5)
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _beside(docs: DataFrame, **columns: Column) -> DataFrame:
     """``docs`` as one column ``doc`` and further columns, whose names can't clash with its own."""
     return docs.select(F.struct("*").alias("doc"), *[c.alias(name) for name, c in columns.items()])
@@ -33,12 +41,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Ids may be missing or repeat, so each row gets a key of its own. The keys are
     written with the rows, since they could change if the rows were read anew.
     """
-    keyed = written(_beside(docs, row=F.monotonically_increasing_id()), "keyed-documents")
+    row = _free_name(docs, "row")
+    keyed = written(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
     # Rows without an id come last in this order.
-    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
-    dropped = simhash.near_duplicates(keyed.select(order.alias("doc_id"), F.col("doc.text").alias("text"))).where(
-        "doc_id.row != component_id.row").select(F.col("doc_id.row").alias("row"))
-    return keyed.join(dropped.hint("merge"), "row", "left_anti").select("doc.*")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    dropped = simhash.near_duplicates(keyed.select(order.alias("doc_id"), "text")).where(
+        "doc_id.row != component_id.row").select(F.col("doc_id.row").alias(row))
+    return keyed.join(dropped.hint("merge"), row, "left_anti").select(docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +58,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").select(F.xxhash64("text").alias("item_id"), "text")
     leaks = decontaminate.contamination(docs.select(F.xxhash64("text").alias("doc_id"), "text"), items)
-    return _beside(docs, leak=F.xxhash64("text")).join(
-        leaks.select(F.col("doc_id").alias("leak")).hint("merge"), "leak", "left_anti").select("doc.*")
+    leak = _free_name(docs, "leak")
+    return docs.withColumn(leak, F.xxhash64("text")).join(
+        leaks.select(F.col("doc_id").alias(leak)).hint("merge"), leak, "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
