@@ -51,9 +51,12 @@ def radius_pairs(
     left_cols: tuple[str, str, str] = ("id", "lat", "lon"),
     right_cols: tuple[str, str, str] = ("id", "lat", "lon"),
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    same: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every (left, right) pair within ``radius_m``: left_id, right_id, distance_m.
 
+    Only rows that are equal in the columns ``same`` are compared.
+
     ``left`` is the streamed side; ``right`` is replicated to neighbouring cubes.
     Rows with a NULL or NaN coordinate match nothing.
     """
@@ -61,6 +64,8 @@ def radius_pairs(
     lid, llat, llon = (ident(c) for c in left_cols)
     rid, rlat, rlon = (ident(c) for c in right_cols)
     salts = max(1, int(salt_buckets))
+    alike = [f"_same{i}" for i in range(len(same))]
+    equal = [f"{ident(c)} AS {name}" for c, name in zip(same, alike)]
 
     def located(lat, lon):
         return f"{lat} IS NOT NULL AND {lon} IS NOT NULL AND NOT isnan({lat}) AND NOT isnan({lon})"
@@ -68,23 +73,23 @@ def radius_pairs(
     lx, ly, lz = cube_cell_sql(llat, llon, size)
     lpts = left.where(located(llat, llon)).selectExpr(
         f"{lid} AS left_id", f"{llat} AS _llat", f"{llon} AS _llon",
-        f"{lx} AS _lcx", f"{ly} AS _lcy", f"{lz} AS _lcz",
+        f"{lx} AS _lcx", f"{ly} AS _lcy", f"{lz} AS _lcz", *equal,
         f"CAST(pmod(xxhash64({lid}), {salts}) AS INT) AS _salt",
     )
     rx, ry, rz = cube_cell_sql(rlat, rlon, size)
     rpts = right.where(located(rlat, rlon)).selectExpr(
         f"{rid} AS right_id", f"{rlat} AS _rlat", f"{rlon} AS _rlon",
-        f"{rx} AS _rcx", f"{ry} AS _rcy", f"{rz} AS _rcz",
+        f"{rx} AS _rcx", f"{ry} AS _rcy", f"{rz} AS _rcz", *equal,
     )
     replicated = (
         rpts.selectExpr("*", f"explode({NEIGHBOURS_SQL}) AS _o")
         .selectExpr(
-            "right_id", "_rlat", "_rlon",
+            "right_id", "_rlat", "_rlon", *alike,
             "_rcx + _o.dx AS _lcx", "_rcy + _o.dy AS _lcy", "_rcz + _o.dz AS _lcz",
             f"explode(sequence(0, {salts - 1})) AS _salt",
         )
     )
-    joined = lpts.join(replicated, ["_lcx", "_lcy", "_lcz", "_salt"])
+    joined = lpts.join(replicated, ["_lcx", "_lcy", "_lcz", "_salt", *alike])
     dist = haversine_sql("_llat", "_llon", "_rlat", "_rlon")
     return joined.selectExpr("left_id", "right_id", f"{dist} AS distance_m").where(f"distance_m <= {radius_m!r}D")
 

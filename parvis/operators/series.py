@@ -70,3 +70,19 @@ def with_running_max(df: DataFrame, order: str, value: str, bucket: Column, name
     carry = tops.select("_bucket", F.max("_top").over(earlier).alias("_carry"))
     joined = b.join(carry, "_bucket")
     return joined.select(*df.columns, F.greatest("_inner", "_carry").alias(name))
+
+
+def with_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, bucket: Column, name: str) -> DataFrame:
+    """Add the last ``value`` that isn't null among the rows of the same key up to and including this one.
+
+    ``bucket`` must not decrease along ``order``. Rows equal in ``order`` may take each other's value.
+    """
+    keys, order = list(keys), list(order)
+    b = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lasts = b.where(F.col(value).isNotNull()).groupBy(*keys, "_bucket").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = b.select(*keys, "_bucket").distinct().join(lasts, [*keys, "_bucket"], "left")
+    carried = buckets.withColumn("_carry", F.last("_last", ignorenulls=True).over(before)).drop("_last")
+    joined = b.withColumn("_inner", F.last(value, ignorenulls=True).over(inner)).join(carried, [*keys, "_bucket"])
+    return joined.select(*df.columns, F.coalesce("_inner", "_carry").alias(name))
