@@ -6,7 +6,9 @@ a table is never computed twice just to report its size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parvis.session import MissingInputError
@@ -58,3 +60,17 @@ def write_csv(df: DataFrame, path: str) -> int:
         lambda d: d.write.mode("overwrite").option("header", "true").option("encoding", "UTF-8").option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path),
     )
+
+
+def publish(df: DataFrame, root: str) -> None:
+    """Write a new version of a table; readers see the last one until this one is complete."""
+    spark, folder = df.sparkSession, uuid.uuid4().hex
+    df.write.parquet(f"{root}/data/{folder}")
+    row = spark.range(1).select(F.current_timestamp().alias("published_at"), F.lit(folder).alias("folder"))
+    row.coalesce(1).write.mode("append").parquet(f"{root}/versions")
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete version of a published table."""
+    newest = spark.read.parquet(f"{root}/versions").agg(F.max(F.struct("published_at", "folder")).alias("v")).first()
+    return spark.read.parquet(f"{root}/data/{newest.v.folder}")
