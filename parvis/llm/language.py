@@ -20,10 +20,8 @@ from pyspark.sql import functions as F
 
 from parvis.llm import words as W
 
-#: The model is fitted on about so many documents of each language, and so many characters of each.
+#: The model is fitted on the whole texts of about so many documents of each language.
 TRAINING_DOCUMENTS = 800
-TRAINING_CHARACTERS = 3000
-PIECE_BYTES = 8
 #: A longer word is scored as several.
 WORD_BYTES = 40
 UNKNOWN = "und"
@@ -31,10 +29,10 @@ _SLOT_BITS = 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _codes(rows: np.ndarray) -> list[np.ndarray]:
-    """Per length, the codes of the pieces that begin at each place of equally long words."""
+def _codes(rows: np.ndarray, longest: int) -> list[np.ndarray]:
+    """Per length up to the ``longest``, the codes of the pieces that begin at each place of equally long words."""
     found, code = [], np.zeros(rows.shape, np.uint64)
-    for size in range(1, min(PIECE_BYTES, rows.shape[1]) + 1):
+    for size in range(1, min(longest, rows.shape[1]) + 1):
         n = rows.shape[1] - size + 1
         code = (code[:, :n] + rows[:, size - 1:].astype(np.uint64) + np.uint64(1)) * _FACTOR
         code ^= code >> np.uint64(29)
@@ -42,16 +40,14 @@ def _codes(rows: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def pieces(file: str) -> np.ndarray:
-    """Codes of a sentencepiece vocabulary's pieces of letters, and of every single byte."""
+def pieces(file: str) -> tuple[np.ndarray, int]:
+    """Sorted codes of a sentencepiece vocabulary's pieces of letters and of every single byte; the longest piece's bytes."""
     vocabulary = sentencepiece.SentencePieceProcessor(model_file=file)
     texts = {vocabulary.id_to_piece(i).replace("▁", "").encode().lower() for i in range(vocabulary.get_piece_size())}
-    texts = {t for t in texts if 1 < len(t) <= PIECE_BYTES and W.ALPHA[np.frombuffer(t, np.uint8)].all()}
-    texts |= {bytes([b]) for b in range(256)}
+    texts = {t for t in texts if len(t) > 1 and W.ALPHA[np.frombuffer(t, np.uint8)].all()} | {bytes([b]) for b in range(256)}
     with np.errstate(over="ignore"):
-        codes = np.array([_codes(np.frombuffer(t, np.uint8)[None])[-1][0, 0] for t in sorted(texts, key=lambda t: (len(t), t))])
-    # Of pieces that share a place in the lookup table only the first counts.
-    return codes[np.unique(codes >> np.uint64(64 - _SLOT_BITS), return_index=True)[1]]
+        codes = [_codes(np.frombuffer(t, np.uint8)[None], len(t))[-1][0, 0] for t in texts]
+    return np.unique(np.array(codes)), max(map(len, texts))
 
 
 @dataclass
@@ -60,21 +56,25 @@ class PieceUnigrams:
 
     languages: list[str]
     codes: np.ndarray
+    longest: int
     chance: np.ndarray
     prior: np.ndarray
 
     def _lattice(self, rows: np.ndarray, table: np.ndarray) -> list[np.ndarray]:
         none = len(self.codes)
+        shared = int(np.diff(np.append(table, none)).max())
         found = []
-        for code in _codes(rows):
-            at = table[code >> np.uint64(64 - _SLOT_BITS)]
-            found.append(np.where(self.codes[np.minimum(at, none - 1)] == code, at, none))
+        for code in _codes(rows, self.longest):
+            first, at = table[code >> np.uint64(64 - _SLOT_BITS)], np.full(code.shape, none)
+            for k in range(shared):
+                place = np.minimum(first + k, none - 1)
+                np.copyto(at, place, where=self.codes[place] == code)
+            found.append(at)
         return found
 
     def table(self) -> np.ndarray:
-        table = np.full(1 << _SLOT_BITS, len(self.codes), np.int32)
-        table[self.codes >> np.uint64(64 - _SLOT_BITS)] = np.arange(len(self.codes))
-        return table
+        """Where the codes of each slot begin; several may share one."""
+        return np.searchsorted(self.codes >> np.uint64(64 - _SLOT_BITS), np.arange(1 << _SLOT_BITS, dtype=np.uint64)).astype(np.int32)
 
     def word_chances(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, counts: np.ndarray | None = None):
         """Log probability of each word in each language; with ``counts`` (words x languages), expected pieces too."""
@@ -89,7 +89,7 @@ class PieceUnigrams:
                 ahead = np.zeros((n + 1, len(own), out.shape[1]))
                 ahead[0] = 1
                 for j in range(1, n + 1):
-                    for size in range(1, min(PIECE_BYTES, j) + 1):
+                    for size in range(1, min(self.longest, j) + 1):
                         ahead[j] += ahead[j - size] * self.chance[lattice[size - 1][:, j - size]]
                 out[own] = np.log(ahead[n])
                 if counts is None:
@@ -97,7 +97,7 @@ class PieceUnigrams:
                 back = np.zeros_like(ahead)
                 back[n] = counts[own] / ahead[n]
                 for i in range(n - 1, -1, -1):
-                    for size in range(1, min(PIECE_BYTES, n - i) + 1):
+                    for size in range(1, min(self.longest, n - i) + 1):
                         piece = lattice[size - 1][:, i]
                         step = self.chance[piece] * back[i + size]
                         back[i] += step
@@ -132,16 +132,17 @@ def _distinct_words(texts: pa.Array):
     return w.data, start[first], end[first], doc, which
 
 
-def fit(samples: list[tuple[str, str]], codes: np.ndarray, rounds: int = 4) -> PieceUnigrams:
-    """A model from (language, text) pairs."""
-    languages = sorted({lang for lang, _ in samples})
-    data, start, end, doc, which = _distinct_words(pa.array([t for _, t in samples], pa.string()))
-    lang = np.array([languages.index(s) for s, _ in samples], np.int64)
+def fit(samples: list[tuple[str, str, int]], vocabulary: tuple[np.ndarray, int], rounds: int = 4) -> PieceUnigrams:
+    """A model from (language, text, how often it occurs)."""
+    codes, longest = vocabulary
+    languages = sorted({lang for lang, _, _ in samples})
+    data, start, end, doc, which = _distinct_words(pa.array([t for _, t, _ in samples], pa.string()))
+    lang, times = np.array([languages.index(s) for s, _, _ in samples], np.int64), np.array([n for _, _, n in samples], float)
     counts = np.zeros((len(start), len(languages)))
-    np.add.at(counts, (which, lang[doc]), 1)
+    np.add.at(counts, (which, lang[doc]), times[doc])
     chance = np.full((len(codes) + 1, len(languages)), 1 / len(codes))
     chance[-1] = 0
-    model = PieceUnigrams(languages, codes, chance, np.full(len(languages), 1 / max(1, len(languages))))
+    model = PieceUnigrams(languages, codes, longest, chance, np.full(len(languages), 1 / max(1, len(languages))))
     for _ in range(rounds if len(start) else 0):
         _, expected = model.word_chances(data, start, end, counts)
         expected[:-1] += 0.01
@@ -150,14 +151,30 @@ def fit(samples: list[tuple[str, str]], codes: np.ndarray, rounds: int = 4) -> P
     return model
 
 
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """lang, word and n for ``docs`` (lang, text), so that no whole text leaves its task."""
+    def count(batches):
+        for batch in batches:
+            lang = batch.column(0).dictionary_encode()
+            for first, part in W.slices(batch.column(1)):
+                data, start, end, doc, which = _distinct_words(part)
+                own = lang.indices.to_numpy()[first + doc]
+                pairs, n = np.unique(which * np.int64(len(lang.dictionary)) + own, return_counts=True)
+                word, own = np.divmod(pairs, max(1, len(lang.dictionary)))
+                texts = [data[start[i]:end[i]].tobytes().decode("utf-8", "ignore") for i in word]
+                yield pa.record_batch([lang.dictionary.take(pa.array(own)), pa.array(texts, pa.string()), pa.array(n)], ["lang", "word", "n"])
+
+    return docs.mapInArrow(count, "lang string, word string, n long").groupBy("lang", F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
+
+
 def train(docs: DataFrame, file: str) -> PieceUnigrams:
     """A model from ``docs`` (id, text, lang); rows without a language are left out."""
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     shares = labelled.groupBy("lang").agg((F.lit(float(TRAINING_DOCUMENTS)) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    picked = labelled.select("lang", F.substring("text", 1, TRAINING_CHARACTERS).alias("text"), draw.alias("draw")).join(
+    picked = labelled.select("lang", "text", draw.alias("draw")).join(
         F.broadcast(shares), "lang").where("draw < share").select("lang", "text")
-    return fit([tuple(r) for r in picked.toLocalIterator()], pieces(file))
+    return fit([tuple(r) for r in _word_counts(picked).orderBy("lang", "word").toArrow().to_pandas().itertuples(index=False)], pieces(file))
 
 
 def predicted_language(model: PieceUnigrams):

@@ -21,18 +21,23 @@ def test_held_out_documents(spark, sf001):
 
 
 def test_word_chance_sums_over_all_segmentations():
-    codes = language.pieces(_file())
-    model = language.fit([("a", "the tester tests these"), ("b", "été tété")], codes)
-    word = np.frombuffer(b"tested", np.uint8)
-    table, want = model.table(), np.zeros(2)
-    for cuts in (c for n in range(6) for c in combinations(range(1, 6), n)):
-        chance = np.ones(2)
-        for i, j in zip((0, *cuts), (*cuts, 6)):
-            code = language._codes(word[None, i:j])[-1][0, 0]
-            at = table[code >> np.uint64(44)]
-            chance *= model.chance[at] if at < len(codes) and codes[at] == code else 0
-        want += chance
-    assert np.allclose(model.word_chances(word, np.array([0]), np.array([6]))[0], np.log(want))
+    model = language.fit([("a", "the tester tests these international", 2), ("b", "été tété", 1)], language.pieces(_file()))
+    place = {code: i for i, code in enumerate(model.codes.tolist())}
+    text = b"international"  # itself a piece of the vocabulary
+    word, n = np.frombuffer(text, np.uint8), len(text)
+    part = {(i, j): place.get(int(language._codes(word[None, i:j], n)[-1][0, 0]), -1) for i in range(n) for j in range(i + 1, n + 1)}
+    assert part[0, n] >= 0
+    want = sum(np.prod([model.chance[part[c]] for c in zip((0, *cuts), (*cuts, n))], axis=0)
+               for k in range(n) for cuts in combinations(range(1, n), k))
+    assert np.allclose(model.word_chances(word, np.array([0]), np.array([n]))[0], np.log(want))
+
+
+def test_every_piece_is_found():
+    codes, longest = language.pieces(_file())
+    model = language.PieceUnigrams(["a"], codes, longest, np.ones((len(codes) + 1, 1)), np.ones(1))
+    table, slots = model.table(), codes >> np.uint64(64 - language._SLOT_BITS)
+    shared = np.flatnonzero(slots[1:] == slots[:-1])
+    assert len(shared) and (table[slots[shared + 1]] <= shared).all() and longest > 8
 
 
 def test_odd_texts(spark):
@@ -45,4 +50,4 @@ def test_odd_texts(spark):
     assert (got[0][0], got[1][0], got[None][0]) == ("en", "es", "es") and got[103][0] in ("en", "es")
     none = language.predicted_language(language.train(docs.where("false"), _file()))
     assert {r.p.lang for r in docs.select(none("text").alias("p")).collect()} == {"und"}
-    assert language.fit([("a", "b")], language.pieces(_file())).predict(pa.array([], pa.string()))[0].size == 0
+    assert language.fit([("a", "b", 1)], language.pieces(_file())).predict(pa.array([], pa.string()))[0].size == 0
