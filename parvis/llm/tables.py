@@ -1,18 +1,5 @@
 """Tables that the operators write for themselves in the shared checkpoint folder."""
 
-from __future__ import annotations
+from parvis.session import written
 
-from pyspark.sql import DataFrame
-
-from parvis.session import scratch_path
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet in the shared folder and read back.
-
-    What follows starts from the files, so a lost executor doesn't repeat the
-    work before them, and Spark knows their size when it picks a join.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["written"]
