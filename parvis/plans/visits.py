@@ -14,8 +14,7 @@ from parvis.session import cut_lineage
 WALKING_SPEED = 80.0
 #: Distances that differ by no more count as equal.
 TIE_M = 1e-6
-DAY_MINUTES = 24 * 60
-FIRST_WAIT_MINUTES = 5
+FIRST_WALK_M = 50.0
 
 
 def located_performances(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -25,20 +24,15 @@ def located_performances(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return cut_lineage(shows.join(venues.select(F.col("id").alias("venue_id")), "venue_id", "left_semi")), venues
 
 
-def _reached(asks: DataFrame, starts: DataFrame, venues: DataFrame, wait: int) -> DataFrame:
-    """The first start that each ask (day, venue_id, end) reaches within ``wait`` minutes, with its venue and show.
-
-    Within that time only venues within a radius can be reached, and starts lie in
-    one of two slots of that length, so both the place and the time are looked up.
-    """
+def _reached(asks: DataFrame, timetable: DataFrame, venues: DataFrame, radius_m: float) -> DataFrame:
+    """The first start that each ask (day, venue_id, end) reaches within ``radius_m``, with its venue and show."""
     from_venues = venues.join(asks.select(F.col("venue_id").alias("id")).distinct(), "id", "left_semi")
-    near = proximity.radius_pairs(from_venues, venues, wait * WALKING_SPEED + TIE_M).select(
+    near = proximity.radius_pairs(from_venues, venues, radius_m + TIE_M).select(
         F.col("left_id").alias("venue_id"), F.col("right_id").alias("next_venue_id"), "distance_m")
-    slot = F.floor(F.col("end") / wait)
-    slots = asks.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-    found = slots.join(near, "venue_id").join(starts.withColumn("slot", F.floor(F.col("start") / wait)), ["day", "next_venue_id", "slot"]).where(
-        (F.col("start") >= F.col("end") + F.col("distance_m") / WALKING_SPEED) & (F.col("start") <= F.col("end") + wait))
     ask = ["day", "venue_id", "end"]
+    in_time = F.filter("times", lambda t: t["start"] >= F.col("end") + F.col("distance_m") / WALKING_SPEED)
+    found = asks.select(*ask).join(near, "venue_id").join(timetable, ["day", "next_venue_id"]).withColumn("time", F.get(in_time, F.lit(0))).where(
+        "time IS NOT NULL").select(*ask, "next_venue_id", "distance_m", "time.start", "time.next_id")
     first = found.groupBy(*ask).agg(F.min(F.struct("start", "distance_m")).alias("least"))
     tied = found.join(first, ask).where((F.col("start") == F.col("least.start")) & (F.col("distance_m") <= F.col("least.distance_m") + TIE_M))
     return tied.groupBy(*ask).agg(F.min(F.struct("next_id", "next_venue_id", "start", "distance_m")).alias("next"))
@@ -47,20 +41,27 @@ def _reached(asks: DataFrame, starts: DataFrame, venues: DataFrame, wait: int) -
 def next_shows(shows: DataFrame, venues: DataFrame) -> DataFrame:
     """Each performance of ``shows`` with the one that starts first among those its visitors reach on foot that day.
 
-    The search waits longer and walks further from round to round, and only for
-    performances that have found none yet: whatever starts within the waiting time
-    and can be reached lies within its radius, so the first found is the first of all.
+    The search walks further from round to round. What it found is final once no
+    show of that day starts earlier and late enough for a longer walk, so in a
+    dense city a few venues around each performance are enough.
     """
     starts = cut_lineage(shows.groupBy("day", F.col("venue_id").alias("next_venue_id"), "start").agg(F.min("id").alias("next_id")))
-    asks = cut_lineage(shows.select("day", "venue_id", "end").where(F.col("end") < DAY_MINUTES).distinct())
-    found, wait = None, FIRST_WAIT_MINUTES
+    timetable = cut_lineage(starts.groupBy("day", "next_venue_id").agg(F.sort_array(F.collect_list(F.struct("start", "next_id"))).alias("times")))
+    by_day = cut_lineage(starts.groupBy("day").agg(F.sort_array(F.collect_set("start")).alias("starts")))
+    asks = cut_lineage(shows.select("day", "venue_id", "end").distinct().join(by_day, "day").where(F.col("end") <= F.element_at("starts", -1)).drop("starts"))
+    found, radius_m = None, FIRST_WALK_M
     while True:
-        new = cut_lineage(_reached(asks, starts, venues, wait))
+        ask = ["day", "venue_id", "end"]
+        later = F.get(F.filter("starts", lambda s: s >= F.col("end") + radius_m / WALKING_SPEED), F.lit(0))
+        tried = cut_lineage(asks.join(_reached(asks, timetable, venues, radius_m), ask, "left").join(F.broadcast(by_day), "day").select(
+            *ask, "next", later.alias("later")))
+        final = F.col("later").isNull() | F.coalesce(F.col("next.start") <= F.col("later"), F.lit(False))
+        new = tried.where(final & F.col("next").isNotNull()).select(*ask, "next")
         found = new if found is None else found.unionByName(new)
-        asks = cut_lineage(asks.join(new, ["day", "venue_id", "end"], "left_anti"))
-        if wait >= DAY_MINUTES or asks.isEmpty():
+        asks = tried.where(~final).select(*ask)
+        if asks.isEmpty():
             break
-        wait = min(wait * 4, DAY_MINUTES)
+        radius_m *= 2
     clock = F.format_string("%02d:%02d", F.floor(F.col("next.start") / 60), F.col("next.start") % 60)
     return shows.join(found, ["day", "venue_id", "end"], "left").select(
         "day", F.col("id").alias("show_id"), "venue_id", "next.next_id", "next.next_venue_id",

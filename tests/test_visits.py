@@ -59,6 +59,18 @@ def test_far_and_late_shows(spark):
     assert got == {"1": ("2", "11:00"), "3": ("5", "15:01"), "2": ("4", "15:02"), "4": (None, None), "5": (None, None), "6": (None, None)}
 
 
+def test_long_waits_need_no_long_walks(spark, monkeypatch):
+    """Where all shows of a day start together, the neighbours are enough, however long the wait."""
+    radii, pairs = [], visits.proximity.radius_pairs
+    monkeypatch.setattr(visits.proximity, "radius_pairs", lambda left, right, radius_m: radii.append(radius_m) or pairs(left, right, radius_m))
+    venues = spark.createDataFrame([(f"v{i}", 43.94 + i * 1e-4, 4.80) for i in range(20)], "id string, lat double, lon double")
+    shows = spark.createDataFrame([(f"v{i}", "2026-07-05", f"{start}-{i:02d}", "x", start, start + 60) for i in range(20) for start in (600, 700)],
+                                  "venue_id string, day string, id string, category string, start long, end long")
+    got = {r.show_id: (r.next_id, r.distance_m) for r in visits.next_shows(shows, venues).collect()}
+    assert got == {f"{start}-{i:02d}": (f"700-{i:02d}", 0.0) if start == 600 else (None, None) for i in range(20) for start in (600, 700)}
+    assert max(radii) < 100
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_walk_routes_equal_dijkstra(spark, data_root, folder):
     data = os.path.join(data_root, folder)
