@@ -1,10 +1,10 @@
 """Token ids of texts from a tokenizer file, encoding every distinct word once.
 
 A tokenizer that splits texts at white space before it looks up pieces gives a
-text the ids of its words one after the other. So each Python worker keeps the
-ids of the words it has met, up to a bounded number, and passes only new ones to
-the library. Texts with separators on which the library and Python may disagree
-are encoded whole.
+text the ids of its words one after the other. So Arrow finds the distinct words
+of many texts at once, each Python worker keeps the ids of those it has met, up to
+a bounded number, and only new ones go to the library. Texts with separators on
+which the library and Python may disagree are encoded whole.
 """
 
 from __future__ import annotations
@@ -13,16 +13,18 @@ import hashlib
 import os
 import re
 import string
+from collections.abc import Sequence
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words that one worker remembers: about 250 MB.
-REMEMBERED_WORDS = 1_200_000
-#: Signs that never join the letters before them; an apostrophe may.
-_SIGNS = string.punctuation.replace("'", "")
+#: Words that one worker remembers: about 100 MB.
+REMEMBERED_WORDS = 500_000
+#: Latin letters and the signs after them. Signs never join the letters before them; an apostrophe may.
+_LETTERS_AND_SIGNS = r"^(?P<letters>\s*[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)(?P<signs>[%s]+)$" % re.escape(string.punctuation.replace("'", ""))
 _UNSURE = re.compile("[\x1c-\x1f]")
 _UNIT = re.compile(r"\s*\S+|\s+")
 _encoders: dict[str, WordEncoder] = {}
@@ -40,45 +42,54 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(file)
         self._spaces_count = spaces_count
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.ignores_case = self._encoded(list(string.ascii_uppercase)) == self._encoded(list(string.ascii_lowercase))
         self._known: dict[str, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _split(self, text: str) -> list[str]:
-        if _UNSURE.search(text):
-            return [text]
-        return _UNIT.findall(text) if self._spaces_count else text.split()
-
-    def _learn(self, words: set[str]) -> None:
-        """Look up new words; letters with signs after them are looked up apart."""
-        known = self._known
-        if len(known) + len(words) > REMEMBERED_WORDS:
+        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        data = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes()
+        ends = [0, *accumulate(len(x) * self.dtype.itemsize for x in ids)]
+        return [data[i:j] for i, j in pairwise(ends)]
+
+    def _split(self, texts: pa.Array) -> pa.ListArray:
+        if not self._spaces_count:
+            return pc.ascii_split_whitespace(texts)
+        return pa.array([[t] if _UNSURE.search(t) else _UNIT.findall(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+
+    def _ids(self, words: pa.Array) -> pa.Array:
+        """Ids of each of ``words``; distinct ones are looked up once, and new ones remembered."""
+        words = words.dictionary_encode()
+        distinct, known = words.dictionary.to_pylist(), self._known
+        new = [w for w in distinct if w not in known]
+        if len(known) + len(new) > REMEMBERED_WORDS:
             known.clear()
-        split = {}
-        for w in words:
-            letters = w.rstrip(_SIGNS)
-            if len(letters) < len(w) and letters.lower().isalpha() and max(w) < "ɐ":
-                split[w] = (letters, w[len(letters):])
-        wanted = list({p for w in words for p in split.get(w, (w,))} - known.keys())
-        known.update(zip(wanted, self._encoded(wanted)))
-        known.update({w: known[a] + known[b] for w, (a, b) in split.items()})
+            new = distinct
+        known.update(zip(new, self._encoded(new)))
+        return pa.array([known[w] for w in distinct], pa.large_binary()).take(words.indices)
+
+    def _ids_by_parts(self, words: pa.Array) -> pa.Array:
+        """Ids of each of ``words``; letters with signs after them are looked up apart."""
+        words = fold_case(self, words)
+        parts = pc.extract_regex(words, _LETTERS_AND_SIGNS)
+        letters = pc.coalesce(pc.struct_field(parts, "letters"), words)
+        signs = pc.fill_null(pc.struct_field(parts, "signs"), "")
+        return pc.binary_join_element_wise(self._ids(letters), self._ids(signs), pa.scalar(b"", pa.large_binary()))
 
     def special_tokens(self) -> list[str]:
         return [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        split = [self._split(t) for t in texts]
-        words = set().union(*split)
-        new = words - self._known.keys()
-        if new:
-            self._learn(new)
-            if not words <= self._known.keys():
-                self._learn(words)  # the worker forgot the others
-        get = self._known.__getitem__
-        return [b"".join(map(get, s)) for s in split]
+    def encode(self, texts: pa.Array | Sequence[str | None]) -> list[bytes]:
+        """The ids of each text; null is empty."""
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        split = self._split(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        if not len(words):
+            return [b""] * len(texts)
+        # The ids of all words lie one after the other, so a text's are one stretch of them.
+        ids = self._ids_by_parts(words.dictionary).take(words.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.r_[0, np.cumsum(pc.list_value_length(split))]].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[i:j]) for i, j in pairwise(ends)]
 
 
 def encoder(file: str, spaces_count: bool) -> WordEncoder:
@@ -91,7 +102,7 @@ def encoder(file: str, spaces_count: bool) -> WordEncoder:
 
 def fold_case(encoder: WordEncoder, texts: pa.Array) -> pa.Array:
     """``texts`` with A-Z as a-z if that leaves their ids as they are, so that fewer distinct words are looked up."""
-    if encoder.encode(list(string.ascii_uppercase)) != encoder.encode(list(string.ascii_lowercase)):
+    if not encoder.ignores_case:
         return texts
     # Some small letters join an accent after them to one sign whose capital doesn't exist.
     small = pc.if_else(pc.match_substring_regex(texts, r"[\x{300}-\x{36f}]"), texts, pc.ascii_lower(texts))

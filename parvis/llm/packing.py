@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from parvis.llm import words as W
-from parvis.llm.encoding import encoder, fold_case, read_tokenizer
+from parvis.llm.encoding import encoder, read_tokenizer
 from parvis.llm.tables import written
 
 CAPACITY = 2048
@@ -171,7 +171,7 @@ def token_pieces(docs: DataFrame, file: str, end_id: int, capacity: int = CAPACI
         for batch in batches:
             for first, texts in W.slices(batch.column(1)):
                 rows = []
-                for i, ids in enumerate(e.encode([t or "" for t in fold_case(e, texts).to_pylist()]), first):
+                for i, ids in enumerate(e.encode(texts), first):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), capacity * width)):
                         part = ids[at:at + capacity * width]

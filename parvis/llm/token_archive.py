@@ -39,10 +39,10 @@ SAMPLE_IDS = 2048
 LEVEL = 3
 
 
-def _arrays(file: str, texts: list[str | None], end_id: int) -> list[bytes]:
+def _arrays(file: str, texts: pa.Array | list[str | None], end_id: int) -> list[bytes]:
     e = encoder(file, spaces_count=False)
     end = np.array([end_id], e.dtype).tobytes()
-    return [ids + end for ids in e.encode([t or "" for t in texts])]
+    return [ids + end for ids in e.encode(texts)]
 
 
 def _train_dictionary(docs: DataFrame, file: str, end_id: int) -> bytes:
@@ -77,7 +77,7 @@ def write_archive(docs: DataFrame, path: str, file: str, end_id: int) -> None:
         shard, segment = TaskContext.get().partitionId(), 0
         for batch in batches:
             for first, texts in W.slices(batch.column(1)):
-                arrays = _arrays(file, texts.to_pylist(), end_id)
+                arrays = _arrays(file, texts, end_id)
                 parts = [press.compress(x) for x in arrays]
                 offsets = np.cumsum([0] + [len(p) for p in parts])
                 row = [shard, segment, digest, batch.column(0).slice(first, len(texts)).to_pylist(),

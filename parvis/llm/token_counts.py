@@ -43,7 +43,7 @@ def count_tokens(docs: DataFrame, file: str, cache: str) -> DataFrame:
     def count(batches):
         e = encoder(shared.value, spaces_count=True)
         for batch in batches:
-            sizes = [len(x) // e.dtype.itemsize for _, part in slices(batch.column(1)) for x in e.encode(part.to_pylist())]
+            sizes = [len(x) // e.dtype.itemsize for _, part in slices(batch.column(1)) for x in e.encode(part)]
             yield pa.record_batch([batch.column(0), pa.array([version] * len(sizes), pa.string()),
                                    pa.array(np.array(sizes, np.int64))], ["content", "tokenizer", "n_tokens"])
 

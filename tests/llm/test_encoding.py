@@ -47,3 +47,16 @@ def test_folding_case_keeps_the_ids(name, spaces):
     ids = lambda texts: [x.ids for x in e._tokenizer.encode_batch(texts, add_special_tokens=False)]
     folded = encoding.fold_case(e, pa.array(texts)).to_pylist()
     assert ids(folded) == ids(texts) and (folded != texts) == (name == "word_bpe_49k.json")
+
+
+def test_words_are_looked_up_without_their_case_and_signs():
+    e = encoding.WordEncoder(encoding.read_tokenizer("word_bpe_49k.json"), spaces_count=False)
+    e.encode(["The the, THE.", "the? été, ÉTÉ"])
+    looked_up = set(e._known)
+    assert looked_up - {""} == {"the", ",", ".", "?", "été", "ÉtÉ"}
+
+
+def test_texts_as_arrow_slices():
+    e = encoding.encoder(encoding.read_tokenizer("word_bpe_49k.json"), spaces_count=False)
+    texts = pa.array(["left out", None, "", " \n", "two words"])
+    assert e.encode(texts.slice(1)) == [b"", b"", b"", *e.encode(["two words"])] and e.encode(texts.slice(1, 2)) == [b"", b""]
