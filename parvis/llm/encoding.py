@@ -60,12 +60,17 @@ class WordEncoder:
         """Ids of each of ``words``; distinct ones are looked up once, and new ones remembered."""
         words = words.dictionary_encode()
         distinct, known = words.dictionary.to_pylist(), self._known
-        new = [w for w in distinct if w not in known]
+        ids = list(map(known.get, distinct))
+        places = [i for i, x in enumerate(ids) if x is None]
+        new = [distinct[i] for i in places]
+        encoded = self._encoded(new)
+        for i, x in zip(places, encoded):
+            ids[i] = x
         if len(known) + len(new) > REMEMBERED_WORDS:
             known.clear()
-            new = distinct
-        known.update(zip(new, self._encoded(new)))
-        return pa.array([known[w] for w in distinct], pa.large_binary()).take(words.indices)
+            new, encoded = distinct, ids  # words in use are likely to come again
+        known.update(zip(new, encoded))
+        return pa.array(ids, pa.large_binary()).take(words.indices)
 
     def _ids_by_parts(self, words: pa.Array) -> pa.Array:
         """Ids of each of ``words``; letters with signs after them are looked up apart."""
