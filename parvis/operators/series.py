@@ -68,7 +68,7 @@ def with_running_max(df: DataFrame, order: str, value: str, bucket: Column, name
     # One row per bucket: this ordering window holds as many rows as there are buckets.
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = tops.select("_bucket", F.max("_top").over(earlier).alias("_carry"))
-    joined = b.join(carry, "_bucket")
+    joined = b.join(F.broadcast(carry), "_bucket")
     return joined.select(*df.columns, F.greatest("_inner", "_carry").alias(name))
 
 
