@@ -64,21 +64,38 @@ def silver_of_each_run(spark: SparkSession, data_dir: str, box=CITY_BOX) -> dict
     }
 
 
-def _near_edges(batches: dict[str, DataFrame], radius_m: float) -> DataFrame:
-    """src, dst, type and the runs in which the point lies near the venue. Positions are compared once, not once a run."""
+def _ends(nodes: DataFrame, name: str) -> DataFrame:
+    return nodes.select(F.col("id").alias(name), F.col("since").alias(f"{name}_since"), F.col("entity").alias(f"{name}_entity"))
+
+
+def _first_run(runs: Column) -> Column:
+    """The first of the runs that finds both ends stored; NULL if none does."""
+    return F.array_min(F.filter(runs, lambda r: (r >= F.col("src_since")) & (r >= F.col("dst_since"))))
+
+
+def _near_edges(batches: dict[str, DataFrame], nodes: DataFrame, radius_m: float) -> DataFrame:
+    """src_entity, src, type, dst_entity, dst and run_date (the run that stores it first) of each edge to a point near a venue.
+
+    Positions are compared once, not once a run. Only what was found at several
+    places can give an edge twice, so only such edges are grouped.
+    """
     def placed(rows: DataFrame) -> DataFrame:
         at = rows.groupBy("kind", "id", "lat", "lon").agg(F.collect_set("run_date").alias("runs"))
-        return cut_lineage(at.withColumn("place", F.to_json(F.struct("kind", "id", "lat", "lon"))))
+        moved = F.count("*").over(Window.partitionBy("kind", "id")) > 1
+        return cut_lineage(at.withColumn("moved", moved).withColumn("place", F.monotonically_increasing_id()))
 
     points = [("Venue", "venues"), *[(label, graph_ops.NODE_LABELS[label][0]) for label in ("Parking", "BikeStation", "BusStop")]]
     venues, *others = [batches[table].select(F.lit(label).alias("kind"), graph_ops.node_id(label).alias("id"), "lat", "lon", "run_date")
                        for label, table in points]
     venues, pois = placed(venues), placed(reduce(DataFrame.unionByName, others))
-    pairs = proximity.radius_pairs(venues, pois, radius_m, ("place", "lat", "lon"), ("place", "lat", "lon"))
-    side = lambda df, name: df.select(F.col("place").alias(f"{name}_id"), F.col("id").alias(name), F.col("runs").alias(f"{name}_runs"))
-    return pairs.join(side(venues, "left"), "left_id").join(side(pois, "right"), "right_id").select(
-        F.col("left").alias("src"), F.col("right").alias("dst"), F.concat(F.lit("near"), F.get_json_object("right_id", "$.kind")).alias("type"),
-        F.explode(F.array_intersect("left_runs", "right_runs")).alias("run_date"))
+    pairs = cut_lineage(proximity.radius_pairs(venues, pois, radius_m, ("place", "lat", "lon"), ("place", "lat", "lon")).select("left_id", "right_id"))
+    side = lambda df, key, name: df.withColumnRenamed("id", name).join(_ends(nodes, name), name).select(
+        F.col("place").alias(key), name, f"{name}_since", f"{name}_entity", *[F.col(c).alias(f"{name}_{c}") for c in ("kind", "runs", "moved")])
+    edge = ["src_entity", "src", "type", "dst_entity", "dst"]
+    found = pairs.join(side(venues, "left_id", "src"), "left_id").join(side(pois, "right_id", "dst"), "right_id").withColumns({
+        "type": F.concat(F.lit("near"), "dst_kind"), "run_date": _first_run(F.array_intersect("src_runs", "dst_runs"))}).where("run_date IS NOT NULL")
+    several = found.where("src_moved OR dst_moved").groupBy(*edge).agg(F.min("run_date").alias("run_date"))
+    return found.where("NOT (src_moved OR dst_moved)").select(*edge, "run_date").unionByName(several)
 
 
 def _edges_by_target(batches: dict[str, DataFrame], radius_m: float) -> DataFrame:
@@ -87,13 +104,12 @@ def _edges_by_target(batches: dict[str, DataFrame], radius_m: float) -> DataFram
         batches[table].groupBy(graph_ops.node_id(label).alias("id")).agg(F.min("run_date").alias("since")).withColumn("entity", F.lit(table))
         for label, (table, _) in graph_ops.NODE_LABELS.items()])
     nodes = cut_lineage(nodes)
-    at_venue = batches["events"].where("venue_id != ''").select(
-        F.col("id").alias("src"), F.col("venue_id").alias("dst"), F.lit("at").alias("type"), "run_date")
-    edges = at_venue.unionByName(_near_edges(batches, radius_m))
-    ends = lambda name: nodes.select(F.col("id").alias(name), F.col("since").alias(f"{name}_since"), F.col("entity").alias(f"{name}_entity"))
-    stored = edges.join(ends("src"), "src").join(ends("dst"), "dst").where("run_date >= src_since AND run_date >= dst_since")
-    return stored.groupBy("src_entity", "src", "type", F.col("dst_entity").alias("entity"), "dst").agg(
-        F.min("run_date").alias("run_date")).select("entity", "run_date")
+    at_venue = batches["events"].where("venue_id != ''").groupBy(F.col("id").alias("src"), F.col("venue_id").alias("dst")).agg(
+        F.collect_set("run_date").alias("runs"))
+    at_venue = at_venue.join(_ends(nodes, "src"), "src").join(_ends(nodes, "dst"), "dst").withColumn("run_date", _first_run(F.col("runs")))
+    stored = at_venue.where("run_date IS NOT NULL").select("dst_entity", "run_date").unionByName(
+        _near_edges(batches, nodes, radius_m).select("dst_entity", "run_date"))
+    return stored.withColumnRenamed("dst_entity", "entity")
 
 
 def festival_backfill(spark: SparkSession, data_dir: str, box=CITY_BOX, radius_m: float = WALK_RADIUS_M) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -34,3 +35,19 @@ def test_report_equals_running_the_days(spark, sf0001, scratch):
         name: spark.read.parquet(os.path.join(root, "silver", name)).count() for name in before}
     backfill.run_day(spark, data, root, day, radius_m=900.0)
     assert _stored(spark, root, day) == stored
+
+
+def test_only_edges_of_moved_points_are_grouped(spark):
+    days = [dt.date(2026, 7, d) for d in (1, 2, 3)]
+    at = lambda schema, rows: spark.createDataFrame(rows, f"{schema}, lat double, lon double, run_date date")
+    batches = {
+        "venues": at("id string", [("v", 43.95, 4.8, d) for d in days]),
+        "parkings": at("source_file string, id string", []),
+        "bike_stations": at("id string", [("still", 43.95, 4.8, d) for d in days[1:]] + [("moved", 43.95, 4.8 + i / 10_000, d) for i, d in enumerate(days)]),
+        "bus_stops": at("id string", []),
+    }
+    nodes = spark.createDataFrame([("v", days[0], "venues"), ("still", days[1], "bike_stations"), ("moved", days[0], "bike_stations")],
+                                  "id string, since date, entity string")
+    edges = backfill._near_edges(batches, nodes, 500.0)
+    assert sorted((e.src, e.dst, e.type, e.run_date) for e in edges.collect()) == [
+        ("v", "moved", "nearBikeStation", days[0]), ("v", "still", "nearBikeStation", days[1])]
