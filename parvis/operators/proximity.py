@@ -94,6 +94,19 @@ def radius_pairs(
     return joined.selectExpr("left_id", "right_id", f"{dist} AS distance_m").where(f"distance_m <= {radius_m!r}D")
 
 
+def with_cell(points: DataFrame, radius_m: float) -> DataFrame:
+    """``points`` (lat, lon, ...) that have a position, with the ``cell`` of the map that each lies in."""
+    x, y, z = cube_cell_sql("lat", "lon", cell_size(radius_m))
+    located = points.where("lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)")
+    return located.withColumn("cell", F.expr(f"struct({x} AS x, {y} AS y, {z} AS z)"))
+
+
+def with_cells_around(points: DataFrame, radius_m: float) -> DataFrame:
+    """``points`` once for every ``cell`` that may hold something within ``radius_m`` of them."""
+    around = with_cell(points, radius_m).withColumn("_o", F.explode(F.expr(NEIGHBOURS_SQL)))
+    return around.withColumn("cell", F.expr("struct(cell.x + _o.dx AS x, cell.y + _o.dy AS y, cell.z + _o.dz AS z)")).drop("_o")
+
+
 def poi_union(parkings: DataFrame, bikes: DataFrame, buses: DataFrame) -> DataFrame:
     """Tagged union of the three point kinds: poi_kind, poi_id, lat, lon.
 

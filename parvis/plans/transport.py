@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parvis.functions.geo import WALK_RADIUS_M
+from parvis.functions.geo import WALK_RADIUS_M, chord_for_radius
 from parvis.operators import cleaning, components, greedy, proximity, series
 from parvis.plans import layers, visits
 from parvis.session import cut_lineage
@@ -35,20 +37,66 @@ def states_at(asks: DataFrame, states: DataFrame) -> DataFrame:
     return found.where("asked = 1 AND latest IS NOT NULL").select("number", "at", "latest.last_update", "latest.bikes")
 
 
+def _bikes_nearby(radius_m: float):
+    """A function of (asks, states) of one map cell and week that adds up what stands near each venue when asked."""
+    reach = chord_for_radius(radius_m) ** 2
+    never = np.iinfo(np.int64).max
+
+    def on_sphere(rows: pa.Table) -> np.ndarray:
+        lat, lon = (np.radians(rows[c].to_numpy()) for c in ("lat", "lon"))
+        return np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+    def add_up(asks: pa.Table, states: pa.Table) -> pa.Table:
+        asks = asks.sort_by("venue_id")
+        at, updated, week = (t[c].to_numpy().astype("datetime64[us]").astype(np.int64)
+                            for t, c in ((asks, "at"), (states, "last_update"), (asks, "week")))
+        times, time = np.unique(at, return_inverse=True)
+        # One line of states, station by station; a state from before the week stands at its start.
+        since = np.maximum(updated, week[:1]) if len(at) else updated
+        order = np.lexsort((updated, since, states["number"].to_numpy()))
+        updated, since, bikes = updated[order], since[order], states["bikes"].to_numpy()[order]
+        _, first, count = np.unique(states["number"].to_numpy()[order], return_index=True, return_counts=True)
+        place = on_sphere(states.take(pa.array(order[first])))
+        latest = np.array([np.searchsorted(since[f:f + n], times, "right") + f - 1 for f, n in zip(first, count)], int).reshape(len(first), len(times))
+        known = latest >= first[:, None]
+        stations, empty, total, oldest = (np.zeros(len(at), np.int64) for _ in range(4))
+        venues, start = np.unique(asks["venue_id"].to_numpy(), return_index=True)
+        for own, venue in zip(np.split(np.arange(len(at)), start[1:]), on_sphere(asks.take(pa.array(start))).T):
+            near = np.flatnonzero(((place - venue[:, None]) ** 2).sum(0) <= reach)
+            asked = np.ix_(near, time[own])
+            here, state = known[asked], latest[asked]
+            left = np.where(here, bikes[state], 0)
+            stations[own], total[own], empty[own] = here.sum(0), left.sum(0), (here & (left == 0)).sum(0)
+            oldest[own] = np.where(here, updated[state], never).min(0, initial=never)
+        return pa.table({"venue_id": asks["venue_id"], "ends_at": asks["at"], "stations": stations, "empty_stations": empty, "bikes": total,
+                         "oldest_update": pa.array(oldest, mask=stations == 0).cast(pa.timestamp("us"))})
+
+    return add_up
+
+
 def bikes_at_ends(shows: DataFrame, venues: DataFrame, stations: DataFrame, readings: DataFrame, radius_m: float = WALK_RADIUS_M) -> DataFrame:
     """The bikes near each performance's venue when it ends.
 
     ``shows`` has day, id, venue_id and end in minutes after midnight; ``stations`` has number, lat and lon.
+
+    Where venues and stations are dense, a row for each end and station nearby would be far more than
+    all readings. So venues and states meet by map cell and week, and are added up there.
     """
     ends_at = F.expr("CAST(day AS timestamp_ntz) + make_dt_interval(0, 0, end)")
+    week_of = lambda c: F.trunc(F.to_date(c), "week")
     shows = shows.select("day", F.col("id").alias("show_id"), "venue_id", ends_at.alias("ends_at"))
-    near = cut_lineage(proximity.radius_pairs(venues, stations, radius_m, right_cols=("number", "lat", "lon")).select(
-        F.col("left_id").alias("venue_id"), F.col("right_id").alias("number")))
     # Shows that end together at one venue ask once.
-    asks = cut_lineage(shows.select("venue_id", F.col("ends_at").alias("at")).distinct().join(near, "venue_id"))
-    found = asks.join(states_at(asks, station_states(readings)), ["number", "at"]).groupBy("venue_id", F.col("at").alias("ends_at")).agg(
-        F.count("*").alias("stations"), F.count_if(F.col("bikes") == 0).alias("empty_stations"),
-        F.sum("bikes").alias("bikes"), F.min("last_update").alias("oldest_update"))
+    asks = cut_lineage(proximity.with_cell(venues, radius_m).withColumnRenamed("id", "venue_id").join(
+        shows.select("venue_id", F.col("ends_at").alias("at")).distinct(), "venue_id").withColumn("week", week_of("at")))
+    near = cut_lineage(proximity.with_cells_around(stations.select("number", "lat", "lon"), radius_m).join(asks.select("cell").distinct(), "cell"))
+    states = cut_lineage(station_states(readings).join(near.select("number").distinct(), "number"))
+    # What a station's readings of a week leave open is its state when the week begins.
+    weeks = asks.select("week").distinct()
+    starts = near.select("number").distinct().crossJoin(weeks).select("number", F.col("week").cast("timestamp_ntz").alias("at"))
+    by_week = states.withColumn("week", week_of("last_update")).join(weeks, "week").unionByName(
+        states_at(starts, states).withColumn("week", F.to_date("at")).drop("at"))
+    found = asks.groupBy("cell", "week").cogroup(by_week.join(near, "number").groupBy("cell", "week")).applyInArrow(
+        _bikes_nearby(radius_m), "venue_id string, ends_at timestamp_ntz, stations long, empty_stations long, bikes long, oldest_update timestamp_ntz")
     return shows.join(found, ["venue_id", "ends_at"], "left").fillna(0, ["stations", "empty_stations", "bikes"]).select(
         "day", "show_id", "venue_id", "ends_at", "stations", "empty_stations", "bikes", "oldest_update")
 
