@@ -88,14 +88,14 @@ def bikes_at_ends(shows: DataFrame, venues: DataFrame, stations: DataFrame, read
     # Shows that end together at one venue ask once.
     asks = cut_lineage(proximity.with_cell(venues, radius_m).withColumnRenamed("id", "venue_id").join(
         shows.select("venue_id", F.col("ends_at").alias("at")).distinct(), "venue_id").withColumn("week", week_of("at")))
-    near = cut_lineage(proximity.with_cells_around(stations.select("number", "lat", "lon"), radius_m).join(asks.select("cell").distinct(), "cell"))
+    near = cut_lineage(proximity.with_cells_around(stations.select("number", "lat", "lon"), radius_m).join(
+        asks.select("cell", "week").distinct(), "cell"))
     states = cut_lineage(station_states(readings).join(near.select("number").distinct(), "number"))
     # What a station's readings of a week leave open is its state when the week begins.
-    weeks = asks.select("week").distinct()
-    starts = near.select("number").distinct().crossJoin(weeks).select("number", F.col("week").cast("timestamp_ntz").alias("at"))
-    by_week = states.withColumn("week", week_of("last_update")).join(weeks, "week").unionByName(
+    starts = near.select("number", F.col("week").cast("timestamp_ntz").alias("at")).distinct()
+    by_week = states.withColumn("week", week_of("last_update")).unionByName(
         states_at(starts, states).withColumn("week", F.to_date("at")).drop("at"))
-    found = asks.groupBy("cell", "week").cogroup(by_week.join(near, "number").groupBy("cell", "week")).applyInArrow(
+    found = asks.groupBy("cell", "week").cogroup(by_week.join(near, ["number", "week"]).groupBy("cell", "week")).applyInArrow(
         _bikes_nearby(radius_m), "venue_id string, ends_at timestamp_ntz, stations long, empty_stations long, bikes long, oldest_update timestamp_ntz")
     return shows.join(found, ["venue_id", "ends_at"], "left").fillna(0, ["stations", "empty_stations", "bikes"]).select(
         "day", "show_id", "venue_id", "ends_at", "stations", "empty_stations", "bikes", "oldest_update")
